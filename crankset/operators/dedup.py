@@ -19,22 +19,25 @@ from pyspark.sql import functions as F
 
 TEXT_COLUMNS = ("brand", "product_line", "product_class", "product_size")
 
-# Survivor of a repeated catalogue id: highest list price, then highest cost (a null
-# cost ranks below every value), then the smallest text values by code point, with
-# null after every value and the empty string before every other value.
-HIGHEST_PRICE_FIRST: tuple[Column, ...] = (
-    F.col("list_price").desc_nulls_last(),
-    F.col("standard_cost").desc_nulls_last(),
-    *(F.col(c).asc_nulls_last() for c in TEXT_COLUMNS),
-)
-
-# The opposite price rule, kept for comparing survivor rules: lowest list price, then
-# lowest cost with nulls last, then the same text order.
-LOWEST_PRICE_FIRST: tuple[Column, ...] = (
-    F.col("list_price").asc_nulls_last(),
-    F.col("standard_cost").asc_nulls_last(),
-    *(F.col(c).asc_nulls_last() for c in TEXT_COLUMNS),
-)
+def highest_price_first() -> list[Column]:
+    """Survivor order of a repeated catalogue id: highest list price, then highest cost
+    (a null cost ranks below every value), then the smallest text values by code point,
+    with null after every value and the empty string before every other value."""
+    return [
+        F.col("list_price").desc_nulls_last(),
+        F.col("standard_cost").desc_nulls_last(),
+        *(F.col(c).asc_nulls_last() for c in TEXT_COLUMNS),
+    ]
+
+
+def lowest_price_first() -> list[Column]:
+    """The opposite price rule, kept for comparing survivor rules: lowest list price,
+    then lowest cost with nulls last, then the same text order."""
+    return [
+        F.col("list_price").asc_nulls_last(),
+        F.col("standard_cost").asc_nulls_last(),
+        *(F.col(c).asc_nulls_last() for c in TEXT_COLUMNS),
+    ]
 
 
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -48,9 +51,9 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column])
     return df.withColumn(rank, F.row_number().over(window)).where(F.col(rank) == 1).drop(rank)
 
 
-def dedup_products(product: DataFrame, order_by: Sequence[Column] = HIGHEST_PRICE_FIRST) -> DataFrame:
+def dedup_products(product: DataFrame, order_by: Sequence[Column] | None = None) -> DataFrame:
     """Deduplicate the catalogue by ``product_id`` (highest price survives by default)."""
-    return dedup_by_key(product, ["product_id"], order_by)
+    return dedup_by_key(product, ["product_id"], order_by if order_by is not None else highest_price_first())
 
 
 def _top_ids(survivors: DataFrame, line: str, n: int) -> DataFrame:
@@ -71,8 +74,10 @@ def survivor_rule_impact(product: DataFrame, line: str = "Road", top_n: int = 5)
     whose survivor differs in any column from the highest-price survivor) and
     ``top_road_ids`` (the ``top_n`` dearest survivors of ``line``, best first).
     """
-    rules = {"highest_price": dedup_products(product, HIGHEST_PRICE_FIRST),
-             "lowest_price": dedup_products(product, LOWEST_PRICE_FIRST)}
+    rules = {
+        "highest_price": dedup_products(product, highest_price_first()),
+        "lowest_price": dedup_products(product, lowest_price_first()),
+    }
     high = rules["highest_price"]
     columns = [c for c in product.columns if c != "product_id"]
     rows = None

@@ -218,6 +218,42 @@ def state_average_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.state_average_valuation(_clean(spark, data_dir))
 
 
+# Every job by name, for the command line.
+JOBS = {
+    "csv_typed_load": csv_typed_load_job,
+    "publish_curated": publish_curated_job,
+    "purge_orphans_cascade": purge_orphans_cascade_job,
+    "load_clean_publish": load_clean_publish_job,
+    "run_reports": run_reports_job,
+    "duplicate_keys": duplicate_keys_job,
+    "dedup_by_key": dedup_by_key_job,
+    "check_unique": check_unique_job,
+    "check_not_null": check_not_null_job,
+    "check_relationship": check_relationship_job,
+    "quality_checks_report": quality_checks_report_job,
+    "find_orphans": find_orphans_job,
+    "orphan_incident_summary": orphan_incident_summary_job,
+    "enforce_keys": enforce_keys_job,
+    "duplicate_product_conflicts": duplicate_product_conflicts_job,
+    "survivor_rule_impact": survivor_rule_impact_job,
+    "costly_brands": costly_brands_job,
+    "costly_products": costly_products_job,
+    "daily_online_orders": daily_online_orders_job,
+    "role_ages": role_ages_job,
+    "role_ages_as_of": role_ages_as_of_job,
+    "brands_exclusive_to_industry": brands_exclusive_to_industry_job,
+    "top_brand_buyers_above_state_avg": top_brand_buyers_above_state_avg_job,
+    "car_owners_without_online_orders": car_owners_without_online_orders_job,
+    "car_owners_without_online_orders_trailing": car_owners_without_online_orders_trailing_job,
+    "buyers_of_exactly_k_top_products": buyers_of_exactly_k_top_products_job,
+    "buyers_of_at_least_k_top_products": buyers_of_at_least_k_top_products_job,
+    "high_value_customers": high_value_customers_job,
+    "top_brands_by_revenue": top_brands_by_revenue_job,
+    "top_products_in_line": top_products_in_line_job,
+    "state_average_valuation": state_average_valuation_job,
+}
+
+
 # ---------------------------------------------------------------- reference statements
 
 

@@ -103,7 +103,7 @@ def feed_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     what numbering its lines needs; many files spread over many tasks. CRLF line ends
     keep their carriage return, as in the feed table.
     """
-    files = spark.read.option("wholetext", True).text(paths).select(
+    files = spark.read.text(paths, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"), "value"
     )
     lines = files.select(
