@@ -1,9 +1,11 @@
 """Column expressions that split and check one CSV line of the catalogue exports.
 
-A line is matched whole by one anchored pattern with a group per field, so a line with
-too few or too many fields, or with broken quoting, simply does not match. A field is
-either double-quoted (commas allowed inside, ``""`` standing for one quote) or an
-unquoted run without commas or quotes.
+A field is either double-quoted (commas allowed inside, ``""`` standing for one quote)
+or an unquoted run without commas or quotes. ``split_fields`` finds every field that
+starts at the beginning of the line or right after a comma in one regex pass; the line
+is well formed when the fields, joined back with commas, give the line again -- broken
+quoting leaves characters that no field covers. ``line_pattern`` states the same rule
+as one anchored pattern, for engines without look-behind.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTED_OR_PLAIN_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+FIELD_AT_START_OR_AFTER_COMMA = r"(?<=^|,)" + QUOTED_OR_PLAIN_FIELD
 DIGITS = r"^[0-9]+$"
 # Money as written in the exports: digits, optionally a point and one or two digits.
 MONEY_TEXT = r"^[0-9]+(\.[0-9]{1,2})?$"
@@ -27,9 +30,20 @@ def strip_line_end(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def field(body: Column, pattern: str, index: int) -> Column:
-    """Raw text of field ``index`` (1-based), quotes still in place."""
-    return F.regexp_extract(body, pattern, index)
+def split_fields(body: Column) -> Column:
+    """Raw fields of a line, quotes still in place, as an array.
+
+    Lines without any double quote -- most of them -- are split on plain commas; the
+    others go through the field pattern.
+    """
+    return F.when(F.instr(body, '"') == 0, F.split(body, ",", -1)).otherwise(
+        F.regexp_extract_all(body, F.lit(FIELD_AT_START_OR_AFTER_COMMA), 1)
+    )
+
+
+def covers_line(fields: Column, body: Column) -> Column:
+    """The fields, joined with commas, give back the whole line."""
+    return F.array_join(fields, ",") == body
 
 
 def unquote(raw: Column) -> Column:

@@ -8,9 +8,11 @@ The clean tables are
 * ``items``     -- order lines whose order is a clean order and whose product is in ``products``.
 
 ``clean_tables`` derives all four exactly. ``report_tables`` derives the same bundle for
-the reports without the line-to-product filter: every report joins lines to ``products``
-anyway, which drops lines of unknown products, and skipping the separate filter avoids a
-shuffle of all lines on ``product_id`` (where id 0 is hot) before they are aggregated.
+the reports, lazily and without filtering the order lines: every report joins lines to
+``products``, which drops lines of unknown products, and reaches orders either through
+a join (which drops lines of removed orders) or through ``order_lines``. Skipping the
+separate filters saves shuffles of the largest table -- one of them on ``product_id``,
+where id 0 is hot -- before the lines are aggregated.
 """
 
 from __future__ import annotations
@@ -60,13 +62,19 @@ def clean_tables(raw: RetailTables) -> RetailTables:
 def report_tables(raw: RetailTables) -> RetailTables:
     """Clean tables for the reports, derived lazily from the raw import.
 
-    Identical to ``clean_tables`` except that ``items`` may still hold lines of unknown
-    products; each report's join to ``products`` removes them.
+    ``products``, ``customers`` and ``orders`` equal those of ``clean_tables``; ``items``
+    is the raw order lines, marked as not yet checked against the orders.
     """
     products = dedup_products(raw.products)
     orders = clean_orders(raw.orders, raw.customers)
-    items = lines_of_orders(raw.items, orders)
-    return RetailTables(products=products, customers=raw.customers, orders=orders, items=items)
+    return RetailTables(
+        products=products, customers=raw.customers, orders=orders, items=raw.items, lines_checked=False
+    )
+
+
+def order_lines(t: RetailTables) -> DataFrame:
+    """Lines whose order is in ``t.orders``; free when the bundle says they all are."""
+    return t.items if t.lines_checked else lines_of_orders(t.items, t.orders)
 
 
 def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:

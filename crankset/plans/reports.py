@@ -5,6 +5,9 @@ Approved order has ``order_status`` exactly ``'Approved'``; text compares exactl
 and white space matter); optional ``start``/``end`` dates bound ``order_date`` as
 ``start <= order_date < end``.
 
+Lines reach orders through a join on ``order_id`` in every report except the two costly
+ones, which use ``order_lines``; either way only lines of clean orders count.
+
 Plan shape. Order lines are the largest table and ``product_id`` 0 holds about a tenth
 of them, one reseller about 3% of the orders. The reports therefore aggregate lines to
 one row per product (or per customer and product) *before* joining the product
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankset.functions.dates import in_calendar_year, in_half_open, one_year_before, whole_years
+from crankset.operators.cleaning import order_lines
 from crankset.operators.ranking import top_n
 from crankset.sources.tables import RetailTables
 
@@ -44,7 +48,7 @@ def _approved(orders: DataFrame) -> DataFrame:
 
 def units_per_product(t: RetailTables) -> DataFrame:
     """Total quantity per ``product_id`` over all clean lines, orders of any status."""
-    return t.items.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
+    return order_lines(t).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
 
 
 # ---------------------------------------------------------------- costly brands / products

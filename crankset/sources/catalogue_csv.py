@@ -14,28 +14,47 @@ values fit their types. Everything else goes to the quarantine with a reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset import schemas
-from crankset.functions.csv_fields import DIGITS, MONEY_TEXT, field, line_pattern, strip_line_end, unquote
+from crankset.functions.csv_fields import (
+    DIGITS,
+    MONEY_TEXT,
+    covers_line,
+    line_pattern,
+    split_fields,
+    strip_line_end,
+    unquote,
+)
 
 CATALOGUE_COLUMNS = [f.name for f in schemas.PRODUCT.fields]
+# The well-formedness rule as one anchored pattern, for checks in other engines.
 LINE_PATTERN = line_pattern(len(CATALOGUE_COLUMNS))
 
 
 def _parsed(feed: DataFrame) -> DataFrame:
-    body = strip_line_end(F.col("line"))
-    data = feed.where(F.col("line_no") != 1).withColumn("__body", body).where(F.col("__body") != "")
-    values = {
-        name: unquote(field(F.col("__body"), LINE_PATTERN, i + 1)) for i, name in enumerate(CATALOGUE_COLUMNS)
-    }
+    data = (
+        feed.where(F.col("line_no") != 1)
+        .select("file_name", "line_no", "line", strip_line_end(F.col("line")).alias("__body"))
+        .where(F.col("__body") != "")
+        .select("file_name", "line_no", "line", "__body", split_fields(F.col("__body")).alias("__raw"))
+    )
+    width = len(CATALOGUE_COLUMNS)
     data = data.select(
         "file_name",
         "line_no",
         "line",
-        F.col("__body").rlike(LINE_PATTERN).alias("__shape_ok"),
-        *(v.alias(f"__txt_{k}") for k, v in values.items()),
+        ((F.size("__raw") == width) & covers_line(F.col("__raw"), F.col("__body"))).alias("__shape_ok"),
+        *(F.try_element_at("__raw", F.lit(i + 1)).alias(f"__raw_{c}") for i, c in enumerate(CATALOGUE_COLUMNS)),
+    )
+    data = data.select(
+        "file_name",
+        "line_no",
+        "line",
+        "__shape_ok",
+        *(unquote(F.col(f"__raw_{c}")).alias(f"__txt_{c}") for c in CATALOGUE_COLUMNS),
     )
     cost_txt = F.col("__txt_standard_cost")
     cost_empty = cost_txt.isNull() | (cost_txt == "")
@@ -79,7 +98,10 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     seven catalogue columns under the declared schema; ``quarantine`` has
     ``file_name``, ``line_no``, the raw ``line`` and a ``reason``.
     """
-    parsed = _parsed(feed)
+    return _split(_parsed(feed))
+
+
+def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     typed = parsed.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *(F.col(c).cast(schemas.PRODUCT[c].dataType) for c in CATALOGUE_COLUMNS)
     )
@@ -89,10 +111,19 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def load_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
     """Parse the feed, write typed rows to ``<out>/typed`` and bad lines to
-    ``<out>/quarantine``, and return the typed rows as written."""
-    typed, quarantine = parse_feed(feed)
-    typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
-    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    ``<out>/quarantine``, and return the typed rows as written.
+
+    The lines are parsed once and kept (memory, spilling to disk) for the two writes;
+    without that, each write's filter would be folded into the parsing expressions and
+    parse every line again.
+    """
+    parsed = _parsed(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed, quarantine = _split(parsed)
+        typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    finally:
+        parsed.unpersist()
     return spark.read.schema(schemas.FEED_PRODUCT).parquet(f"{out_dir}/typed")
 
 

@@ -16,12 +16,17 @@ class RetailTables:
     The same shape carries the raw import (``product``, ``shopper``, ``shop_order``,
     ``order_items``) and the clean tables (``products``, ``customers``, ``orders``,
     ``items``); which one a bundle holds is up to whoever built it.
+
+    ``lines_checked`` says whether every row of ``items`` already belongs to a row of
+    ``orders``. When it is false, code that needs lines of known orders must join them
+    to ``orders`` itself (see ``crankset.operators.cleaning``).
     """
 
     products: DataFrame
     customers: DataFrame
     orders: DataFrame
     items: DataFrame
+    lines_checked: bool = True
 
 
 def table_path(data_dir: str, name: str) -> str:
