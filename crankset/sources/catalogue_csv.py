@@ -134,12 +134,14 @@ def feed_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     what numbering its lines needs; many files spread over many tasks. CRLF line ends
     keep their carriage return, as in the feed table.
     """
-    files = spark.read.text(paths, wholetext=True).select(
-        F.col("_metadata.file_name").alias("file_name"), "value"
-    )
-    lines = files.select(
-        "file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line")
-    )
+    return lines_of_files(spark.read.text(paths, wholetext=True))
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Split whole-file text rows (``value``, with the file source's ``_metadata``) into
+    numbered lines. Works on batch and streaming reads alike."""
+    named = files.select(F.col("_metadata.file_name").alias("file_name"), "value")
+    lines = named.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     # A final line ending leaves one empty piece after the last line.
     return lines.where(F.col("line") != "").select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
