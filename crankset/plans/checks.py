@@ -30,6 +30,14 @@ LINKS = (
 )
 
 
+# Categorical columns whose values should have one spelling each.
+CATEGORY_COLUMNS = (
+    ("product", ("product_line", "product_class", "product_size")),
+    ("shopper", ("gender", "job_title", "industry", "wealth_segment", "state")),
+    ("shop_order", ("order_status",)),
+)
+
+
 def _by_name(raw: RetailTables) -> dict[str, DataFrame]:
     return {"product": raw.products, "shopper": raw.customers, "shop_order": raw.orders, "order_items": raw.items}
 
@@ -76,3 +84,10 @@ def quality_checks_report(raw: RetailTables) -> DataFrame:
         (F.col("unmatched") + F.col("ambiguous")).alias("failing_rows"),
     )
     return _union([unique, nulls, links]).withColumn("passed", F.col("failing_rows") == 0)
+
+
+def category_spelling_variants(raw: RetailTables) -> DataFrame:
+    """Categorical values stored in several spellings that differ only by case or
+    surrounding spaces, such as ``'Road'``, ``'road'`` and ``' Road'``."""
+    tables = _by_name(raw)
+    return _union([quality.spelling_variants(tables[t], t, list(cols)) for t, cols in CATEGORY_COLUMNS])

@@ -24,7 +24,7 @@ from crankset.operators.dedup import dedup_products, survivor_rule_impact
 from crankset.plans import checks, publish, reports
 from crankset.plans import reference_sql as sqlref
 from crankset.session import new_output_dir
-from crankset.sources.catalogue_csv import LINE_PATTERN, load_feed
+from crankset.sources.catalogue_csv import LINE_PATTERN, load_feed, quarantine_summary
 from crankset.sources.tables import RetailTables, read_feed, read_raw
 
 # ---------------------------------------------------------------- standard parameters
@@ -218,6 +218,27 @@ def state_average_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame
     return reports.state_average_valuation(_clean(spark, data_dir))
 
 
+def orders_without_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers that no order line refers to."""
+    raw = read_raw(spark, data_dir)
+    return quality.orders_without_lines(raw.orders, raw.items)
+
+
+def category_spelling_variants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categorical values stored in several spellings."""
+    return checks.category_spelling_variants(read_raw(spark, data_dir))
+
+
+def quarantine_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed catalogue export lines per file and reason."""
+    return quarantine_summary(read_feed(spark, data_dir))
+
+
+def monthly_line_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved revenue per month and product line."""
+    return reports.monthly_line_revenue(_clean(spark, data_dir))
+
+
 # Every job by name, for the command line.
 JOBS = {
     "csv_typed_load": csv_typed_load_job,
@@ -251,6 +272,10 @@ JOBS = {
     "top_brands_by_revenue": top_brands_by_revenue_job,
     "top_products_in_line": top_products_in_line_job,
     "state_average_valuation": state_average_valuation_job,
+    "orders_without_lines": orders_without_lines_job,
+    "category_spelling_variants": category_spelling_variants_job,
+    "quarantine_summary": quarantine_summary_job,
+    "monthly_line_revenue": monthly_line_revenue_job,
 }
 
 
@@ -315,6 +340,10 @@ def reference_sql() -> dict[str, str]:
             "duplicate_product_conflicts": r.render("operators/duplicate_product_conflicts.sql"),
             "survivor_rule_impact": r.render("operators/survivor_rule_impact.sql"),
             "run_reports": r.run_reports_sql(report_sql()),
+            "orders_without_lines": r.render("operators/orders_without_lines.sql"),
+            "category_spelling_variants": r.render("operators/category_spelling_variants.sql"),
+            "quarantine_summary": r.render("sources/quarantine_summary.sql", line_pattern=LINE_PATTERN),
+            "monthly_line_revenue": r.render("plans/monthly_line_revenue.sql"),
         }
     )
     return out

@@ -351,3 +351,29 @@ def high_value_customers(
     return per_customer.where(
         (F.col("order_count") >= min_orders) & (F.col("revenue") >= F.lit(min_revenue))
     )
+
+
+# ---------------------------------------------------------------- monthly revenue per line
+
+
+def monthly_line_revenue(t: RetailTables) -> DataFrame:
+    """Approved revenue per calendar month and product line.
+
+    Lines are summed per order and product before the product join, so the join sees
+    one row per (order, product) pair; months are few, so the final aggregate is small.
+    """
+    approved = _approved(t.orders).select("order_id", F.trunc("order_date", "month").alias("month"))
+    per_pair = (
+        t.items.join(approved, "order_id")
+        .groupBy("month", "order_id", "product_id")
+        .agg(F.sum("quantity").alias("units"))
+    )
+    return (
+        per_pair.join(t.products.select("product_id", "product_line", "list_price"), "product_id")
+        .groupBy("month", "product_line")
+        .agg(
+            F.count_distinct("order_id").cast("bigint").alias("order_count"),
+            F.sum("units").cast("bigint").alias("units"),
+            F.sum(_revenue("units")).cast("decimal(38,2)").alias("revenue"),
+        )
+    )

@@ -146,3 +146,13 @@ def lines_of_files(files: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "").select(
         "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"
     )
+
+
+def quarantine_summary(feed: DataFrame) -> DataFrame:
+    """Malformed lines per export file and reason: ``file_name``, ``reason``,
+    ``line_count``, ``first_line_no``."""
+    _, quarantine = parse_feed(feed)
+    return quarantine.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).cast("bigint").alias("line_count"),
+        F.min("line_no").alias("first_line_no"),
+    )
