@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankset.operators.dedup import dedup_products
+from crankset.operators.skew import join_per_key
 from crankset.sources.tables import RetailTables
 
 
@@ -32,13 +33,11 @@ def known_keys(df: DataFrame, column: str) -> DataFrame:
 def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with exact repeats kept once, less orders whose customer is unknown.
 
-    The repeats are removed first (a shuffle on all columns, where copies collapse in
-    the partial aggregate), then the customer link is checked with an equi-join on
-    distinct customer ids, which AQE may split when one customer holds many orders.
+    The customer link is checked first, on the raw rows, with the hot-key-aware semi-join
+    (one reseller places many orders); the repeats are then removed by a shuffle on all
+    columns, where copies collapse in the partial aggregate.
     """
-    return orders.distinct().join(known_keys(customers, "customer_id"), "customer_id", "inner").select(
-        *orders.columns
-    )
+    return join_per_key(orders, known_keys(customers, "customer_id"), "customer_id", "left_semi").distinct()
 
 
 def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,15 +46,15 @@ def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def lines_of_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines whose ``product_id`` is held by ``products``."""
-    return items.join(known_keys(products, "product_id"), "product_id", "left_semi")
+    """Order lines whose ``product_id`` is held by ``products`` (hot ids joined apart)."""
+    return join_per_key(items, known_keys(products, "product_id"), "product_id", "left_semi")
 
 
 def clean_tables(raw: RetailTables) -> RetailTables:
     """The exact clean tables, as published by the load-clean-publish pipeline."""
     products = dedup_products(raw.products)
     orders = clean_orders(raw.orders, raw.customers)
-    items = lines_of_products(lines_of_orders(raw.items, orders), products)
+    items = lines_of_orders(lines_of_products(raw.items, products), orders)
     return RetailTables(products=products, customers=raw.customers, orders=orders, items=items)
 
 
@@ -96,8 +95,8 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
     )
     product_ids = known_keys(raw.products, "product_id").withColumn("__product_ok", F.lit(True))
     items = (
-        raw.items.join(kept_order_ids, "order_id", "left")
-        .join(product_ids, "product_id", "left")
+        join_per_key(raw.items, product_ids, "product_id", "left")
+        .join(kept_order_ids, "order_id", "left")
         .select(
             *raw.items.columns,
             (F.col("__order_ok").isNull() | F.col("__product_ok").isNull()).alias("removed"),

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from crankset.functions.dates import in_calendar_year, in_half_open, one_year_before, whole_years
 from crankset.operators.cleaning import order_lines
 from crankset.operators.ranking import top_n
+from crankset.operators.skew import join_per_key
 from crankset.sources.tables import RetailTables
 
 APPROVED = "Approved"
@@ -217,15 +218,13 @@ def top_brand_buyers_above_state_avg(t: RetailTables, top_n_brands: int) -> Data
     The state average covers every customer of the state with a valuation, buyers or
     not; it is compared exactly as ``valuation * count > sum``.
     """
-    top_products = t.products.join(
-        top_brands_by_revenue(t, top_n_brands).select("brand"), "brand", "left_semi"
-    ).select("product_id")
+    brands = top_brands_by_revenue(t, top_n_brands).select("brand")
+    if top_n_brands <= BROADCAST_TOP_N_LIMIT:
+        brands = F.broadcast(brands)
+    top_products = t.products.join(brands, "brand", "left_semi").select("product_id")
     approved = _approved(t.orders).select("order_id", "customer_id")
-    bought = (
-        t.items.select("order_id", "product_id").join(approved, "order_id")
-        .select("customer_id", "product_id").distinct()
-    )
-    active = bought.join(top_products, "product_id", "left_semi").select("customer_id").distinct()
+    top_lines = join_per_key(t.items.select("order_id", "product_id"), top_products, "product_id", "left_semi")
+    active = top_lines.join(approved, "order_id").select("customer_id").distinct()
     averages = state_average_valuation(t).select("state", "customer_count", "valuation_sum")
     return (
         t.customers.where(F.col("state").isNotNull() & F.col("valuation").isNotNull())
@@ -255,7 +254,7 @@ def car_owners_without_online_orders(t: RetailTables, year: int = 2017) -> DataF
     """
     online = t.orders.where(
         (F.col("online_order") == F.lit(True)) & in_calendar_year(F.col("order_date"), year)
-    ).select("customer_id")
+    ).select("customer_id").distinct()
     return _car_owners(t).join(online, "customer_id", "left_anti")
 
 
@@ -269,7 +268,7 @@ def car_owners_without_online_orders_trailing(t: RetailTables) -> DataFrame:
         (F.col("online_order") == F.lit(True))
         & (F.col("order_date") > one_year_before(latest))
         & (F.col("order_date") <= latest)
-    ).select("customer_id")
+    ).select("customer_id").distinct()
     return _car_owners(t).join(online, "customer_id", "left_anti")
 
 
@@ -336,8 +335,8 @@ def high_value_customers(
     """
     customers = t.customers.where(F.col("industry").isin(*industries)).select("customer_id", "industry")
     orders = _approved(t.orders).select("order_id", "customer_id").join(customers, "customer_id")
-    priced = t.items.select("order_id", "product_id", "quantity").join(
-        t.products.select("product_id", "list_price"), "product_id"
+    priced = join_per_key(
+        t.items.select("order_id", "product_id", "quantity"), t.products.select("product_id", "list_price"), "product_id"
     )
     per_order = (
         priced.join(orders, "order_id")
@@ -359,21 +358,21 @@ def high_value_customers(
 def monthly_line_revenue(t: RetailTables) -> DataFrame:
     """Approved revenue per calendar month and product line.
 
-    Lines are summed per order and product before the product join, so the join sees
-    one row per (order, product) pair; months are few, so the final aggregate is small.
+    Lines meet the catalogue through the hot-key-aware join, then their orders on
+    ``order_id``; months and lines are few, so the final aggregate is small.
     """
     approved = _approved(t.orders).select("order_id", F.trunc("order_date", "month").alias("month"))
-    per_pair = (
-        t.items.join(approved, "order_id")
-        .groupBy("month", "order_id", "product_id")
-        .agg(F.sum("quantity").alias("units"))
+    priced = join_per_key(
+        t.items.select("order_id", "product_id", "quantity"),
+        t.products.select("product_id", "product_line", "list_price"),
+        "product_id",
     )
     return (
-        per_pair.join(t.products.select("product_id", "product_line", "list_price"), "product_id")
+        priced.join(approved, "order_id")
         .groupBy("month", "product_line")
         .agg(
             F.count_distinct("order_id").cast("bigint").alias("order_count"),
-            F.sum("units").cast("bigint").alias("units"),
-            F.sum(_revenue("units")).cast("decimal(38,2)").alias("revenue"),
+            F.sum("quantity").cast("bigint").alias("units"),
+            F.sum(_revenue()).cast("decimal(38,2)").alias("revenue"),
         )
     )
