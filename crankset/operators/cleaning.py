@@ -41,8 +41,12 @@ def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order lines whose ``order_id`` is held by ``orders``; repeated lines all stay."""
-    return items.join(known_keys(orders, "order_id"), "order_id", "left_semi")
+    """Order lines whose ``order_id`` is held by ``orders``; repeated lines all stay.
+
+    The order side is not reduced with ``distinct`` (clean orders hold each id once), so
+    both sides reach the join straight from a shuffle and AQE can split a hot order.
+    """
+    return items.join(orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_semi")
 
 
 def lines_of_products(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -85,7 +89,7 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
     plus a boolean ``removed`` column.
     """
     customer_ids = known_keys(raw.customers, "customer_id").withColumn("__known", F.lit(True))
-    orders = raw.orders.join(customer_ids, "customer_id", "left").select(
+    orders = join_per_key(raw.orders, customer_ids, "customer_id", "left").select(
         *raw.orders.columns,
         (F.col("customer_id").isNotNull() & F.col("__known").isNull()).alias("removed"),
     )

@@ -216,7 +216,8 @@ def top_brand_buyers_above_state_avg(t: RetailTables, top_n_brands: int) -> Data
 
     A customer is active for a brand when one of their Approved orders has a line of it.
     The state average covers every customer of the state with a valuation, buyers or
-    not; it is compared exactly as ``valuation * count > sum``.
+    not; it is compared exactly as ``valuation * count > sum``. States are very uneven in
+    size, so customers meet the averages through the hot-key-aware join.
     """
     brands = top_brands_by_revenue(t, top_n_brands).select("brand")
     if top_n_brands <= BROADCAST_TOP_N_LIMIT:
@@ -226,13 +227,13 @@ def top_brand_buyers_above_state_avg(t: RetailTables, top_n_brands: int) -> Data
     top_lines = join_per_key(t.items.select("order_id", "product_id"), top_products, "product_id", "left_semi")
     active = top_lines.join(approved, "order_id").select("customer_id").distinct()
     averages = state_average_valuation(t).select("state", "customer_count", "valuation_sum")
-    return (
-        t.customers.where(F.col("state").isNotNull() & F.col("valuation").isNotNull())
-        .join(active, "customer_id", "left_semi")
-        .join(averages, "state")
-        .where(F.col("valuation") * F.col("customer_count") > F.col("valuation_sum"))
-        .select("customer_id", "state", "valuation")
+    valued = t.customers.where(F.col("state").isNotNull() & F.col("valuation").isNotNull()).select(
+        "customer_id", "state", "valuation"
+    )
+    above = join_per_key(valued, averages, "state").where(
+        F.col("valuation") * F.col("customer_count") > F.col("valuation_sum")
     )
+    return above.join(active, "customer_id", "left_semi").select("customer_id", "state", "valuation")
 
 
 # ---------------------------------------------------------------- car owners without online orders
