@@ -239,6 +239,11 @@ def monthly_line_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.monthly_line_revenue(_clean(spark, data_dir))
 
 
+def customer_recency_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recency, order count and revenue per customer from Approved orders."""
+    return reports.customer_recency_frequency(_clean(spark, data_dir))
+
+
 # Every job by name, for the command line.
 JOBS = {
     "csv_typed_load": csv_typed_load_job,
@@ -276,6 +281,7 @@ JOBS = {
     "category_spelling_variants": category_spelling_variants_job,
     "quarantine_summary": quarantine_summary_job,
     "monthly_line_revenue": monthly_line_revenue_job,
+    "customer_recency_frequency": customer_recency_frequency_job,
 }
 
 
@@ -344,6 +350,7 @@ def reference_sql() -> dict[str, str]:
             "category_spelling_variants": r.render("operators/category_spelling_variants.sql"),
             "quarantine_summary": r.render("sources/quarantine_summary.sql", line_pattern=LINE_PATTERN),
             "monthly_line_revenue": r.render("plans/monthly_line_revenue.sql"),
+            "customer_recency_frequency": r.render("plans/customer_recency_frequency.sql"),
         }
     )
     return out

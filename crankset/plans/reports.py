@@ -377,3 +377,37 @@ def monthly_line_revenue(t: RetailTables) -> DataFrame:
             F.sum(_revenue()).cast("decimal(38,2)").alias("revenue"),
         )
     )
+
+
+# ---------------------------------------------------------------- recency, frequency, revenue
+
+
+def customer_recency_frequency(t: RetailTables) -> DataFrame:
+    """Per customer with Approved orders that have lines: the latest such order date, days
+    from it to the latest order date of all clean orders, the number of those orders and
+    their revenue -- the usual inputs of a customer segmentation.
+
+    Totals are built per order first and then per customer, so a customer with many
+    orders is combined map-side.
+    """
+    latest = t.orders.agg(F.max("order_date")).scalar()
+    orders = _approved(t.orders).select("order_id", "customer_id", "order_date")
+    priced = join_per_key(
+        t.items.select("order_id", "product_id", "quantity"), t.products.select("product_id", "list_price"), "product_id"
+    )
+    per_order = (
+        priced.join(orders, "order_id")
+        .groupBy("customer_id", "order_id", "order_date")
+        .agg(F.sum(_revenue()).alias("order_revenue"))
+    )
+    return per_order.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        F.sum("order_revenue").cast("decimal(38,2)").alias("revenue"),
+    ).select(
+        "customer_id",
+        "last_order_date",
+        F.datediff(latest, F.col("last_order_date")).alias("recency_days"),
+        "order_count",
+        "revenue",
+    )
