@@ -98,7 +98,7 @@ def load_clean_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean tables, then run the twelve reports on them and write each."""
     published = new_output_dir(spark, "load_clean_publish")
-    publish.load_clean_publish(spark, read_raw(spark, data_dir), published).collect()
+    publish.load_clean_publish(spark, read_raw(spark, data_dir), published)
     return publish.run_reports(spark, published, new_output_dir(spark, "run_reports"), STANDARD_REPORTS)
 
 
