@@ -46,10 +46,31 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def check_unique(raw: RetailTables) -> DataFrame:
+def key_counts(raw: RetailTables) -> dict[tuple[str, tuple[str, ...]], DataFrame]:
+    """Per-key row counts for every key the fixed checks look at, built once.
+
+    Line counts per order and per product are derived from the (order, product) pair
+    counts, so the largest table is aggregated once; checks that share a count DataFrame
+    share its shuffle in one report.
+    """
+    t = _by_name(raw)
+    pairs = quality.key_counts(t["order_items"], ["order_id", "product_id"])
+    counts = {
+        (table, tuple(keys)): quality.key_counts(t[table], list(keys))
+        for table, keys in UNIQUE_KEYS
+        if table != "order_items"
+    }
+    counts[("order_items", ("order_id", "product_id"))] = pairs
+    counts[("shop_order", ("customer_id",))] = quality.key_counts(t["shop_order"], ["customer_id"])
+    for column in ("order_id", "product_id"):
+        counts[("order_items", (column,))] = pairs.groupBy(column).agg(F.sum("n").alias("n"))
+    return counts
+
+
+def check_unique(raw: RetailTables, counts=None) -> DataFrame:
     """Whether each raw table's key identifies its rows."""
-    tables = _by_name(raw)
-    return _union([quality.check_unique(tables[t], list(keys), t) for t, keys in UNIQUE_KEYS])
+    counts = counts or key_counts(raw)
+    return _union([quality.unique_from_counts(counts[(t, keys)], list(keys), t) for t, keys in UNIQUE_KEYS])
 
 
 def check_not_null(raw: RetailTables) -> DataFrame:
@@ -57,17 +78,21 @@ def check_not_null(raw: RetailTables) -> DataFrame:
     return _union([quality.check_not_null(df, name) for name, df in _by_name(raw).items()])
 
 
-def check_relationship(raw: RetailTables) -> DataFrame:
+def check_relationship(raw: RetailTables, counts=None) -> DataFrame:
     """Matched, unmatched, ambiguous and null-key child rows of the three links."""
-    tables = _by_name(raw)
+    counts = counts or key_counts(raw)
     return _union(
-        [quality.check_relationship(tables[c], cc, tables[p], pc, c, p) for c, cc, p, pc in LINKS]
+        [
+            quality.relationship_from_counts(counts[(c, (cc,))], cc, counts[(p, (pc,))], pc, c, p)
+            for c, cc, p, pc in LINKS
+        ]
     )
 
 
 def quality_checks_report(raw: RetailTables) -> DataFrame:
     """All findings of the three checks as ``check_kind``, ``subject``, ``failing_rows``, ``passed``."""
-    unique = check_unique(raw).select(
+    counts = key_counts(raw)
+    unique = check_unique(raw, counts).select(
         F.lit("unique").alias("check_kind"),
         F.concat("table_name", F.lit("("), "key_columns", F.lit(")")).alias("subject"),
         F.col("surplus_rows").alias("failing_rows"),
@@ -77,7 +102,7 @@ def quality_checks_report(raw: RetailTables) -> DataFrame:
         F.concat("table_name", F.lit("."), "column_name").alias("subject"),
         F.col("null_count").alias("failing_rows"),
     )
-    links = check_relationship(raw).select(
+    links = check_relationship(raw, counts).select(
         F.lit("relationship").alias("check_kind"),
         F.concat_ws("", "child_table", F.lit("."), "child_column", F.lit("->"), "parent_table", F.lit("."),
                     "parent_column").alias("subject"),
