@@ -9,13 +9,15 @@ Lines reach orders through a join on ``order_id`` in every report except the two
 ones, which use ``order_lines``; either way only lines of clean orders count.
 
 Plan shape. Order lines are the largest table and ``product_id`` 0 holds about a tenth
-of them, one reseller about 3% of the orders. The reports therefore aggregate lines to
-one row per product (or per customer and product) *before* joining the product
-dimension, join lines to orders on ``order_id`` (not skewed), and compute per-customer
-totals in two steps -- per order first, then per customer -- so a hot customer's rows
-are combined map-side rather than in one task. The only explicit broadcast is of a
-top-n product list, whose size is bounded by ``n``; every other join strategy is left to
-AQE, which broadcasts a side only after measuring it at run time.
+of them, one reseller about 3% of the orders, one state two fifths of the customers. The
+reports therefore aggregate lines to one row per product (or per customer and product)
+*before* joining the product dimension where they can; where lines must meet the
+catalogue row by row, and where customers meet their state, they go through
+``join_per_key``, which joins hot keys through a bounded broadcast. Lines meet orders on
+``order_id``, and per-customer totals are built per order first and then per customer, so
+a hot customer's rows are combined map-side rather than in one task. Explicit broadcasts
+are bounded: top-n lists (n rows) and hot keys' dimension rows; every other join strategy
+is left to AQE, which broadcasts a side only after measuring it at run time.
 """
 
 from __future__ import annotations
@@ -202,11 +204,7 @@ def state_average_valuation(t: RetailTables) -> DataFrame:
         )
         .withColumn(
             "avg_valuation",
-            (F.col("valuation_sum").cast("double") / F.col("customer_count")).cast("double"),
-        )
-        .withColumn(
-            "avg_valuation",
-            F.when(F.col("customer_count") > 0, F.col("avg_valuation")),
+            F.when(F.col("customer_count") > 0, F.col("valuation_sum").cast("double") / F.col("customer_count")),
         )
     )
 
