@@ -85,3 +85,14 @@ def test_run_reports_writes_every_report(spark, test_data_dir, tmp_path):
         assert counts[name] == fn(tables, **params).count()
     brands = [r.brand for r in spark.read.parquet(f"{out}/brands_exclusive_to_industry").collect()]
     assert brands == sorted(brands)
+
+
+def test_purge_writes_an_empty_removed_dataset_when_nothing_is_orphaned(spark, out_dir):
+    raw = fixture_data.raw_tables(spark)
+    clean = RetailTables(raw.products, raw.customers, raw.orders.where("customer_id <> 5034"),
+                         raw.items.where("order_id < 16"))
+    counts = {r.table_name: (r.kept_rows, r.removed_rows)
+              for r in publish.purge_orphans_cascade(spark, clean, out_dir).collect()}
+    assert counts == {"shop_order": (6, 0), "order_items": (12, 0)}
+    removed = spark.read.parquet(f"{out_dir}/order_items/outcome=removed")
+    assert removed.count() == 0 and removed.columns == raw.items.columns
