@@ -358,7 +358,8 @@ def monthly_line_revenue(t: RetailTables) -> DataFrame:
     """Approved revenue per calendar month and product line.
 
     Lines meet the catalogue through the hot-key-aware join, then their orders on
-    ``order_id``; months and lines are few, so the final aggregate is small.
+    ``order_id``; totals are built per order first, so counting orders needs no
+    distinct-count expansion of the lines.
     """
     approved = _approved(t.orders).select("order_id", F.trunc("order_date", "month").alias("month"))
     priced = join_per_key(
@@ -366,14 +367,15 @@ def monthly_line_revenue(t: RetailTables) -> DataFrame:
         t.products.select("product_id", "product_line", "list_price"),
         "product_id",
     )
-    return (
+    per_order = (
         priced.join(approved, "order_id")
-        .groupBy("month", "product_line")
-        .agg(
-            F.count_distinct("order_id").cast("bigint").alias("order_count"),
-            F.sum("quantity").cast("bigint").alias("units"),
-            F.sum(_revenue()).cast("decimal(38,2)").alias("revenue"),
-        )
+        .groupBy("month", "product_line", "order_id")
+        .agg(F.sum("quantity").alias("units"), F.sum(_revenue()).alias("revenue"))
+    )
+    return per_order.groupBy("month", "product_line").agg(
+        F.count(F.lit(1)).cast("bigint").alias("order_count"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
     )
 
 
