@@ -10,13 +10,15 @@ distinct ids) keeps its own partitioning and the split never happens.
 ``join_per_key`` therefore handles hot keys itself. It first counts the fact rows (for a
 Parquet scan the footers answer that). A fact of at most ``min_rows`` rows is joined
 plainly: even a key holding all of them fits one task, and adaptive execution may still
-broadcast a small side. A larger fact has its rows counted per key (a partial aggregate:
-one row per key per map task crosses the shuffle); a key holding more than ``share`` of
-all rows is hot -- so at most ``1 / share`` keys are -- and the fact rows of hot keys are
-joined to a broadcast of the dimension rows of those keys. That broadcast is bounded by
-``1 / share`` rows because the dimension has at most one row per key. All other rows take
-an ordinary shuffle join. Every fact row goes through exactly one of the two joins, so the
-result is the same as the plain join.
+broadcast a small side. For a larger fact, Spark's frequent-items aggregate
+(``DataFrame.stat.freqItems``) finds the candidate hot keys in one pass with at most
+``1 / share`` counters per partition and no shuffle of the keys: every key holding more
+than ``share`` of the rows is among its at most ``1 / share`` results, along with some
+that are not hot. The fact rows of those keys are joined to a broadcast of the dimension
+rows of the same keys -- bounded by ``1 / share`` rows because the dimension has at most
+one row per key -- and all other rows take an ordinary shuffle join. Every fact row goes
+through exactly one of the two joins, so the result is the plain join's whichever keys
+were picked.
 """
 
 from __future__ import annotations
@@ -32,14 +34,18 @@ SPLIT_MIN_ROWS = 20_000_000
 _PER_KEY_HOWS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE, total: int | None = None) -> DataFrame:
-    """Non-null ``key`` values held by more than ``share`` of the ``total`` rows of ``df``.
+def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
+    """Candidate hot values of ``key``: a superset of the non-null values held by more
+    than ``share`` of the rows of ``df``, with at most ``1 / share`` values.
 
-    At most ``1 / share`` values qualify. ``total`` defaults to ``df.count()``.
+    One pass of Spark's frequent-items aggregate; ``share`` must be at least 1e-4.
     """
-    total = df.count() if total is None else total
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.where(F.col("__n") > F.lit(total * share)).select(key)
+    found = df.stat.freqItems([key], support=share)
+    return (
+        found.select(F.explode(F.col(f"{key}_freqItems")).alias(key))
+        .where(F.col(key).isNotNull())
+        .select(F.col(key).cast(df.schema[key].dataType).alias(key))
+    )
 
 
 def join_per_key(
@@ -62,7 +68,7 @@ def join_per_key(
     if total <= (SPLIT_MIN_ROWS if min_rows is None else min_rows):
         plain = fact.join(dim, key, how)
         return plain.select(*fact.columns) if how in ("left_semi", "left_anti") else plain
-    hot = F.broadcast(hot_keys(fact, key, share, total))
+    hot = F.broadcast(hot_keys(fact, key, share))
     fact_hot = fact.join(hot, key, "left_semi")
     fact_cold = fact.join(hot, key, "left_anti")
     dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))

@@ -23,9 +23,11 @@ def _skewed(spark):
     return lines, dim
 
 
-def test_hot_keys_finds_the_dominant_key_only(spark):
+def test_hot_keys_finds_the_dominant_key_within_the_bound(spark):
     lines, _ = _skewed(spark)
-    assert [r.k for r in hot_keys(lines, "k", 0.01).collect()] == [0]
+    found = [r.k for r in hot_keys(lines, "k", 0.01).collect()]
+    assert 0 in found and None not in found
+    assert len(found) <= 100
 
 
 def test_join_per_key_equals_the_plain_join(spark):
