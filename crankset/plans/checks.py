@@ -49,22 +49,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def key_counts(raw: RetailTables) -> dict[tuple[str, tuple[str, ...]], DataFrame]:
     """Per-key row counts for every key the fixed checks look at, built once.
 
-    Line counts per order and per product are derived from the (order, product) pair
-    counts, so the largest table is aggregated once; checks that share a count DataFrame
-    share its shuffle in one report.
+    Checks that use the same table and key share one count DataFrame, so in one report
+    they share its shuffle. Single-column counts are taken from the table itself: lines
+    arrive roughly in order, so the partial aggregate shrinks them well before the
+    shuffle, which deriving them from the near-unique (order, product) pairs would not.
     """
     t = _by_name(raw)
-    pairs = quality.key_counts(t["order_items"], ["order_id", "product_id"])
-    counts = {
-        (table, tuple(keys)): quality.key_counts(t[table], list(keys))
-        for table, keys in UNIQUE_KEYS
-        if table != "order_items"
-    }
-    counts[("order_items", ("order_id", "product_id"))] = pairs
-    counts[("shop_order", ("customer_id",))] = quality.key_counts(t["shop_order"], ["customer_id"])
-    for column in ("order_id", "product_id"):
-        counts[("order_items", (column,))] = pairs.groupBy(column).agg(F.sum("n").alias("n"))
-    return counts
+    wanted = {(table, tuple(keys)) for table, keys in UNIQUE_KEYS}
+    wanted |= {(c, (cc,)) for c, cc, _, _ in LINKS} | {(p, (pc,)) for _, _, p, pc in LINKS}
+    return {(table, keys): quality.key_counts(t[table], list(keys)) for table, keys in sorted(wanted)}
 
 
 def check_unique(raw: RetailTables, counts=None) -> DataFrame:
