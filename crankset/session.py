@@ -32,14 +32,15 @@ _LOCAL_FALLBACK: dict[str, str] = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (or that was set
+    with ``SparkContext.setCheckpointDir``).
 
     Jobs write their datasets there. When the setting is absent and Spark runs in local
     mode (a laptop or a test), a fresh folder is made once per process; on a cluster an
     absent setting is an error, because a machine-local folder is not visible to the
     other executors.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if configured:
         return configured.rstrip("/")
     master = spark.conf.get("spark.master", "")
@@ -50,6 +51,14 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_FALLBACK["dir"]
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The folder set with ``SparkContext.setCheckpointDir``, where a context is reachable."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A new, not yet existing folder for one run of ``job_name`` under ``shared_dir``."""
     return f"{shared_dir(spark)}/{job_name}/run-{uuid.uuid4().hex}"

@@ -96,3 +96,12 @@ def test_purge_writes_an_empty_removed_dataset_when_nothing_is_orphaned(spark, o
     assert counts == {"shop_order": (6, 0), "order_items": (12, 0)}
     removed = spark.read.parquet(f"{out_dir}/order_items/outcome=removed")
     assert removed.count() == 0 and removed.columns == raw.items.columns
+
+
+def test_job_outputs_go_under_the_shared_folder(spark, test_data_dir):
+    from crankset.session import new_output_dir, shared_dir
+
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert shared_dir(spark) == root.rstrip("/")
+    first, second = new_output_dir(spark, "publish_curated"), new_output_dir(spark, "publish_curated")
+    assert first.startswith(f"{root.rstrip('/')}/publish_curated/run-") and first != second
