@@ -87,23 +87,26 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
     A line is removed when no kept order holds its ``order_id`` or no catalogue row
     holds its ``product_id``. Both results carry every input row, repeats included,
     plus a boolean ``removed`` column.
+
+    Lines meet the catalogue through the hot-key-aware join on the raw scan; they meet
+    the kept orders through a semi-join and an anti-join (together: every line once)
+    against the order ids as they come, so both join sides arrive from a shuffle and AQE
+    can split an order that holds many lines.
     """
     customer_ids = known_keys(raw.customers, "customer_id").withColumn("__known", F.lit(True))
     orders = join_per_key(raw.orders, customer_ids, "customer_id", "left").select(
         *raw.orders.columns,
         (F.col("customer_id").isNotNull() & F.col("__known").isNull()).alias("removed"),
     )
-    kept_order_ids = (
-        orders.where(~F.col("removed")).select("order_id").where(F.col("order_id").isNotNull()).distinct()
-        .withColumn("__order_ok", F.lit(True))
-    )
+    kept_order_ids = orders.where(~F.col("removed") & F.col("order_id").isNotNull()).select("order_id")
     product_ids = known_keys(raw.products, "product_id").withColumn("__product_ok", F.lit(True))
-    items = (
-        join_per_key(raw.items, product_ids, "product_id", "left")
-        .join(kept_order_ids, "order_id", "left")
-        .select(
-            *raw.items.columns,
-            (F.col("__order_ok").isNull() | F.col("__product_ok").isNull()).alias("removed"),
-        )
+    with_product = join_per_key(raw.items, product_ids, "product_id", "left")
+    with_order = with_product.join(kept_order_ids, "order_id", "left_semi").withColumn("__order_ok", F.lit(True))
+    without_order = with_product.join(kept_order_ids, "order_id", "left_anti").withColumn(
+        "__order_ok", F.lit(False)
+    )
+    items = with_order.unionByName(without_order).select(
+        *raw.items.columns,
+        (~F.col("__order_ok") | F.col("__product_ok").isNull()).alias("removed"),
     )
     return orders, items
