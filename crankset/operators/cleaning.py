@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankset.operators.dedup import dedup_products
+from crankset.operators import skew
 from crankset.operators.skew import join_per_key
 from crankset.sources.tables import RetailTables
 
@@ -88,25 +89,26 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
     holds its ``product_id``. Both results carry every input row, repeats included,
     plus a boolean ``removed`` column.
 
-    Lines meet the catalogue through the hot-key-aware join on the raw scan; they meet
-    the kept orders through a semi-join and an anti-join (together: every line once)
-    against the order ids as they come, so both join sides arrive from a shuffle and AQE
-    can split an order that holds many lines.
+    Lines are flagged by two left joins, against distinct kept order ids and distinct
+    catalogue ids. Both go through the hot-key-aware join; the hot order and product ids
+    are searched once on the raw line scan, since the left joins keep every line.
     """
     customer_ids = known_keys(raw.customers, "customer_id").withColumn("__known", F.lit(True))
     orders = join_per_key(raw.orders, customer_ids, "customer_id", "left").select(
         *raw.orders.columns,
         (F.col("customer_id").isNotNull() & F.col("__known").isNull()).alias("removed"),
     )
-    kept_order_ids = orders.where(~F.col("removed") & F.col("order_id").isNotNull()).select("order_id")
+    kept_order_ids = known_keys(orders.where(~F.col("removed")), "order_id").withColumn("__order_ok", F.lit(True))
     product_ids = known_keys(raw.products, "product_id").withColumn("__product_ok", F.lit(True))
-    with_product = join_per_key(raw.items, product_ids, "product_id", "left")
-    with_order = with_product.join(kept_order_ids, "order_id", "left_semi").withColumn("__order_ok", F.lit(True))
-    without_order = with_product.join(kept_order_ids, "order_id", "left_anti").withColumn(
-        "__order_ok", F.lit(False)
-    )
-    items = with_order.unionByName(without_order).select(
+
+    total = raw.items.count()
+    split = total > skew.SPLIT_MIN_ROWS
+    hot_orders = skew.hot_keys(raw.items, "order_id") if split else None
+    hot_products = skew.hot_keys(raw.items, "product_id") if split else None
+    with_order = join_per_key(raw.items, kept_order_ids, "order_id", "left", hot=hot_orders, total=total)
+    with_both = join_per_key(with_order, product_ids, "product_id", "left", hot=hot_products, total=total)
+    items = with_both.select(
         *raw.items.columns,
-        (~F.col("__order_ok") | F.col("__product_ok").isNull()).alias("removed"),
+        (F.col("__order_ok").isNull() | F.col("__product_ok").isNull()).alias("removed"),
     )
     return orders, items

@@ -55,20 +55,27 @@ def join_per_key(
     how: str = "inner",
     share: float = HOT_KEY_SHARE,
     min_rows: int | None = None,
+    hot: DataFrame | None = None,
+    total: int | None = None,
 ) -> DataFrame:
     """``fact.join(dim, key, how)`` for a ``dim`` with at most one row per ``key``.
 
-    ``how`` is one of inner, left, left_semi and left_anti. Use it where ``fact`` is a
-    scan or a cheap projection: it is counted first, then read once for the per-key
-    counts and once per side. ``min_rows`` defaults to ``SPLIT_MIN_ROWS``.
+    ``how`` is one of inner, left, left_semi and left_anti. ``min_rows`` defaults to
+    ``SPLIT_MIN_ROWS``. Use it where ``fact`` is a scan or a cheap projection: it is
+    counted and searched for hot keys first, then read once per side. A caller that
+    joins a derived fact can pass ``total`` (its row count) and ``hot`` (from
+    ``hot_keys`` on the scan it derives from, when the derivation keeps every row), so
+    the derived rows are not computed for the search.
     """
     if how not in _PER_KEY_HOWS:
         raise ValueError(f"join_per_key supports {_PER_KEY_HOWS}, not {how!r}")
-    total = fact.count()
-    if total <= (SPLIT_MIN_ROWS if min_rows is None else min_rows):
-        plain = fact.join(dim, key, how)
-        return plain.select(*fact.columns) if how in ("left_semi", "left_anti") else plain
-    hot = F.broadcast(hot_keys(fact, key, share))
+    if hot is None:
+        total = fact.count() if total is None else total
+        if total <= (SPLIT_MIN_ROWS if min_rows is None else min_rows):
+            plain = fact.join(dim, key, how)
+            return plain.select(*fact.columns) if how in ("left_semi", "left_anti") else plain
+        hot = hot_keys(fact, key, share)
+    hot = F.broadcast(hot)
     fact_hot = fact.join(hot, key, "left_semi")
     fact_cold = fact.join(hot, key, "left_anti")
     dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
