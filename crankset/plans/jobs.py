@@ -116,18 +116,22 @@ def dedup_by_key_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_unique_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each raw table's key identifies its rows."""
     return checks.check_unique(read_raw(spark, data_dir))
 
 
 def check_not_null_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls in every column of the four raw tables."""
     return checks.check_not_null(read_raw(spark, data_dir))
 
 
 def check_relationship_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched, unmatched, ambiguous and null-key child rows of the three table links."""
     return checks.check_relationship(read_raw(spark, data_dir))
 
 
 def quality_checks_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniqueness, null and relationship findings on the raw tables in one shape."""
     return checks.quality_checks_report(read_raw(spark, data_dir))
 
 
@@ -138,6 +142,7 @@ def find_orphans_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_incident_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per missing customer: orders, order rows, order lines and date range."""
     raw = read_raw(spark, data_dir)
     return quality.orphan_incident_summary(raw.orders, raw.customers, raw.items)
 
@@ -148,10 +153,12 @@ def enforce_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_product_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the copies of each repeated catalogue id disagree."""
     return quality.duplicate_conflicts(read_raw(spark, data_dir).products)
 
 
 def survivor_rule_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest-price versus lowest-price survivor rules: totals, changed ids, top Road ids."""
     return survivor_rule_impact(read_raw(spark, data_dir).products)
 
 
@@ -159,62 +166,77 @@ def survivor_rule_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def costly_brands_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands with a high unit cost and many units sold (standard thresholds)."""
     return _report(spark, data_dir, "costly_brands")
 
 
 def costly_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products with a high unit cost and many units sold (standard thresholds)."""
     return _report(spark, data_dir, "costly_products")
 
 
 def daily_online_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approved online orders and distinct customers per order day."""
     return _report(spark, data_dir, "daily_online_orders")
 
 
 def role_ages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senior IT and Lead Financial Services staff with whole-year age today."""
     return _report(spark, data_dir, "role_ages")
 
 
 def role_ages_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Senior IT and Lead Financial Services staff with whole-year age on 2017-01-01."""
     return _report(spark, data_dir, "role_ages_as_of")
 
 
 def brands_exclusive_to_industry_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands bought by Financial Services customers that no IT customer bought, sorted."""
     return _report(spark, data_dir, "brands_exclusive_to_industry")
 
 
 def top_brand_buyers_above_state_avg_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active buyers of the top three brands whose valuation beats their state's average."""
     return _report(spark, data_dir, "top_brand_buyers_above_state_avg")
 
 
 def car_owners_without_online_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Car owners outside Mass Customer with no online order in 2017."""
     return _report(spark, data_dir, "car_owners_without_online_orders")
 
 
 def car_owners_without_online_orders_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Car owners outside Mass Customer with no online order in the year up to the latest order."""
     return _report(spark, data_dir, "car_owners_without_online_orders_trailing")
 
 
 def buyers_of_exactly_k_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IT customers who bought exactly two of the five dearest Road products."""
     return _report(spark, data_dir, "buyers_of_exactly_k_top_products")
 
 
 def buyers_of_at_least_k_top_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IT customers who bought at least two of the five dearest Road products."""
     return _report(spark, data_dir, "buyers_of_at_least_k_top_products")
 
 
 def high_value_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IT and Health customers with many Approved orders and high revenue (standard thresholds)."""
     return _report(spark, data_dir, "high_value_customers")
 
 
 def top_brands_by_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three brands with the highest Approved revenue, ranked."""
     return reports.top_brands_by_revenue(_clean(spark, data_dir), **TOP_BRANDS)
 
 
 def top_products_in_line_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five dearest Road products, ranked."""
     return reports.top_products_in_line(_clean(spark, data_dir), **TOP_PRODUCTS)
 
 
 def state_average_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average customer valuation per state over all customers."""
     return reports.state_average_valuation(_clean(spark, data_dir))
 
 
