@@ -148,7 +148,7 @@ def mixed_documents(
     rows = stored(docs.select(source, word_count(F.col(text_col)).alias("size"), draw), "mix")
     cuts = source_cuts(rows, source_targets(rows, **shares))
     whole_rows = docs.select(F.struct(*docs.columns).alias("row"), source, draw)
-    repeated = _with_copies(whole_rows, cuts).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"), F.lit(1))))
+    repeated = _with_copies(whole_rows, cuts).withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
     return repeated.select("row.*")
 
 
