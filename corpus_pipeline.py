@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crankset.llm import decontamination, mixing, quality, simhash, token_shards
 from crankset.llm.storage import read, stored
@@ -18,8 +17,7 @@ from crankset.llm.storage import read, stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; the labelled documents teach it."""
-    model = quality.fit(docs, read(spark, data_dir, "labels"))
-    return quality.with_quality(docs, model, name="quality_score").where(F.col("quality_score") >= quality.KEEP_SCORE).select(*docs.columns)
+    return quality.keep_good(docs, quality.fit(docs, read(spark, data_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -113,6 +113,12 @@ def with_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", n
     return docs.withColumn(name, score(F.col(text_col)))
 
 
+def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = KEEP_SCORE) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text scores at least ``least``."""
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"))
+    return with_quality(rows, model).where(F.col("score") >= least).select("row.*")
+
+
 def held_out(id_col: Column) -> Column:
     """Whether a document is kept from training: a fifth of all, by a checksum of the id."""
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % 5 == 0, F.lit(False))

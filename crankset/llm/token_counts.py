@@ -24,13 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read
-from crankset.llm.words import numbered_words, plain
+from crankset.llm.words import numbered_words, plain, portions
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 SPACE = "▁"
 # Counts a worker keeps; when there are more, it starts afresh.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 400_000
 
 
 class PieceCounter(dict):
@@ -122,7 +122,7 @@ def with_token_count(docs: DataFrame, text_col: str, name: str, model_path: str)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(model_path)
         for texts in batches:
-            yield pa.array(counter.count_all(texts.to_pylist()))
+            yield pa.array(np.concatenate([np.empty(0, dtype=np.int64), *map(counter.count_all, portions(texts.to_pylist()))]))
 
     return docs.withColumn(name, count(F.col(text_col)))
 

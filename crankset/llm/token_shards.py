@@ -19,6 +19,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import cache, reduce
+from itertools import chain
 from operator import or_
 
 import numpy as np
@@ -28,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read
-from crankset.llm.words import numbered_words, plain
+from crankset.llm.words import numbered_words, plain, portions
 from crankset.session import new_output_dir
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -36,7 +37,7 @@ END_ID = 0
 # A shard is closed when it holds this many ids.
 SHARD_IDS = 1 << 20
 # Encoded words a worker keeps; when there are more, it starts afresh.
-CACHE_ENTRIES = 500_000
+CACHE_ENTRIES = 400_000
 SHARD_SCHEMA = (
     "shard bigint, first_key bigint, last_key bigint, n_ids bigint, keys array<bigint>, starts binary, "
     "payload binary, levels array<binary>, fingerprints binary, places binary"
@@ -207,7 +208,7 @@ def write_shards(
         encoder, keys, parts, size = _encoder(tokenizer_path), [], [], 0
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for key, ids in zip(batch["key"].to_pylist(), encoder.encode_all(batch["text"].to_pylist()), strict=True):
+            for key, ids in zip(batch["key"].to_pylist(), chain.from_iterable(map(encoder.encode_all, portions(batch["text"].to_pylist()))), strict=True):
                 keys.append(key)
                 parts.append(ids + end)
                 size += len(parts[-1]) // 4

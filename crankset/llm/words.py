@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,3 +35,17 @@ def numbered_words(texts: list[str]) -> NumberedWords:
     cut = pc.split_pattern(pc.binary_join_element_wise(pa.scalar("\r", pa.large_string()), marked, pa.scalar("", pa.large_string())), " ")
     words = cut.flatten().dictionary_encode()
     return NumberedWords(words.dictionary.to_pylist(), words.indices.to_numpy(), np.asarray(cut.offsets, dtype=np.int64))
+
+
+def portions(texts: list[str | None], chars: int = 1 << 23) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists of about ``chars`` characters, which bounds the memory
+    that their words take; a longer text is a list of its own."""
+    portion, size = [], 0
+    for text in texts:
+        portion.append(text)
+        size += len(text or "")
+        if size >= chars:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
