@@ -14,10 +14,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 QUOTED_OR_PLAIN_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
-FIELD_AT_START_OR_AFTER_COMMA = r"(?<=^|,)" + QUOTED_OR_PLAIN_FIELD
-DIGITS = r"^[0-9]+$"
+# The possessive repeat keeps a long quoted field from using stack for every character.
+FIELD_AT_START_OR_AFTER_COMMA = r'(?<=^|,)("(?:[^"]|"")*+"|[^,"]*)'
+# ``\z`` is the very end; ``$`` would also match before a final line end.
+DIGITS = r"^[0-9]+\z"
 # Money as written in the exports: digits, optionally a point and one or two digits.
-MONEY_TEXT = r"^[0-9]+(\.[0-9]{1,2})?$"
+MONEY_TEXT = r"^[0-9]+(\.[0-9]{1,2})?\z"
 
 
 def line_pattern(field_count: int) -> str:
@@ -27,7 +29,7 @@ def line_pattern(field_count: int) -> str:
 
 def strip_line_end(line: Column) -> Column:
     """Drop the one carriage return that ends a CRLF line."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def split_fields(body: Column) -> Column:

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crankset.operators.dedup import dedup_products
-from crankset.operators import skew
 from crankset.operators.skew import join_per_key
 from crankset.sources.tables import RetailTables
 
@@ -31,14 +30,20 @@ def known_keys(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).where(F.col(column).isNotNull()).distinct()
 
 
+def _with_key_in(rows: DataFrame, holders: DataFrame, key: str) -> DataFrame:
+    """``rows`` whose ``key`` some row of ``holders`` has; repeats in either side are fine."""
+    return rows.join(holders.select(key).where(F.col(key).isNotNull()), key, "left_semi").select(*rows.columns)
+
+
 def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders with exact repeats kept once, less orders whose customer is unknown.
 
-    The customer link is checked first, on the raw rows, with the hot-key-aware semi-join
-    (one reseller places many orders); the repeats are then removed by a shuffle on all
-    columns, where copies collapse in the partial aggregate.
+    The customer link is checked first, on the raw rows. Both sides reach that join
+    straight from a shuffle, so adaptive execution can split a reseller who places many
+    orders; the repeats are then removed by a shuffle on all columns, where copies
+    collapse in the partial aggregate.
     """
-    return join_per_key(orders, known_keys(customers, "customer_id"), "customer_id", "left_semi").distinct()
+    return _with_key_in(orders, customers, "customer_id").distinct()
 
 
 def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -47,19 +52,23 @@ def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:
     The order side is not reduced with ``distinct`` (clean orders hold each id once), so
     both sides reach the join straight from a shuffle and AQE can split a hot order.
     """
-    return items.join(orders.select("order_id").where(F.col("order_id").isNotNull()), "order_id", "left_semi")
+    return _with_key_in(items, orders, "order_id")
 
 
 def lines_of_products(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines whose ``product_id`` is held by ``products`` (hot ids joined apart)."""
-    return join_per_key(items, known_keys(products, "product_id"), "product_id", "left_semi")
+    """Order lines whose ``product_id`` is held by ``products``.
+
+    Pass a stored or raw catalogue: a scan on that side lets adaptive execution split the
+    lines of a hot id.
+    """
+    return _with_key_in(items, products, "product_id")
 
 
 def clean_tables(raw: RetailTables) -> RetailTables:
     """The exact clean tables, as published by the load-clean-publish pipeline."""
     products = dedup_products(raw.products)
     orders = clean_orders(raw.orders, raw.customers)
-    items = lines_of_orders(lines_of_products(raw.items, products), orders)
+    items = lines_of_orders(lines_of_products(raw.items, raw.products), orders)
     return RetailTables(products=products, customers=raw.customers, orders=orders, items=items)
 
 
@@ -89,9 +98,9 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
     holds its ``product_id``. Both results carry every input row, repeats included,
     plus a boolean ``removed`` column.
 
-    Lines are flagged by two left joins, against distinct kept order ids and distinct
-    catalogue ids. Both go through the hot-key-aware join; the hot order and product ids
-    are searched once on the raw line scan, since the left joins keep every line.
+    Few ids are missing from the catalogue: they are found from one row per product and
+    line table, and lines are flagged against that small set. Only the join with the kept
+    orders shuffles the lines.
     """
     customer_ids = known_keys(raw.customers, "customer_id").withColumn("__known", F.lit(True))
     orders = join_per_key(raw.orders, customer_ids, "customer_id", "left").select(
@@ -99,16 +108,11 @@ def tag_orphan_cascade(raw: RetailTables) -> tuple[DataFrame, DataFrame]:
         (F.col("customer_id").isNotNull() & F.col("__known").isNull()).alias("removed"),
     )
     kept_order_ids = known_keys(orders.where(~F.col("removed")), "order_id").withColumn("__order_ok", F.lit(True))
-    product_ids = known_keys(raw.products, "product_id").withColumn("__product_ok", F.lit(True))
-
-    total = raw.items.count()
-    split = total > skew.SPLIT_MIN_ROWS
-    hot_orders = skew.hot_keys(raw.items, "order_id") if split else None
-    hot_products = skew.hot_keys(raw.items, "product_id") if split else None
-    with_order = join_per_key(raw.items, kept_order_ids, "order_id", "left", hot=hot_orders, total=total)
-    with_both = join_per_key(with_order, product_ids, "product_id", "left", hot=hot_products, total=total)
-    items = with_both.select(
-        *raw.items.columns,
-        (F.col("__order_ok").isNull() | F.col("__product_ok").isNull()).alias("removed"),
+    unknown_products = (
+        known_keys(raw.items, "product_id")
+        .join(raw.products.select("product_id"), "product_id", "left_anti")
+        .withColumn("__unknown", F.lit(True))
     )
-    return orders, items
+    flagged = raw.items.join(kept_order_ids, "order_id", "left").join(unknown_products, "product_id", "left")
+    unusable = F.col("__order_ok").isNull() | F.col("product_id").isNull() | F.col("__unknown").isNotNull()
+    return orders, flagged.select(*raw.items.columns, unusable.alias("removed"))

@@ -1,24 +1,14 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Order lines name catalogue id 0 far more often than any other id, and one reseller places
-many of the orders. A shuffle join sends all rows of a key to one task, so such a key
-makes one task as large as a good part of the table. Adaptive execution can split a
-skewed join partition only when both sides arrive straight from a shuffle; a side that is
-deduplicated or aggregated on the join key (a catalogue after deduplication, a set of
-distinct ids) keeps its own partitioning and the split never happens.
-
-``join_per_key`` therefore handles hot keys itself. It first counts the fact rows (for a
-Parquet scan the footers answer that). A fact of at most ``min_rows`` rows is joined
-plainly: even a key holding all of them fits one task, and adaptive execution may still
-broadcast a small side. For a larger fact, Spark's frequent-items aggregate
-(``DataFrame.stat.freqItems``) finds the candidate hot keys in one pass with at most
-``1 / share`` counters per partition and no shuffle of the keys: every key holding more
-than ``share`` of the rows is among its at most ``1 / share`` results, along with some
-that are not hot. The fact rows of those keys are joined to a broadcast of the dimension
-rows of the same keys -- bounded by ``1 / share`` rows because the dimension has at most
-one row per key -- and all other rows take an ordinary shuffle join. Every fact row goes
-through exactly one of the two joins, so the result is the plain join's whichever keys
-were picked.
+Order lines name catalogue id 0 far more often than any other id. A shuffle join sends
+all rows of a key to one task, and adaptive execution can split such a task only when
+both sides arrive straight from a shuffle; a side that is deduplicated or aggregated on
+the join key keeps its own partitioning and is never split.
+
+``join_per_key`` deals every key over several tasks instead: each fact row gets one of
+``parts`` numbers from its own values, each dimension row is repeated once per number,
+and the two meet on key and number. The plan is the same at every size, needs no search
+for hot keys, and a dimension small enough to broadcast is still broadcast.
 """
 
 from __future__ import annotations
@@ -26,60 +16,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key holding more than this share of the fact rows is joined apart (at most 1,000 keys).
-HOT_KEY_SHARE = 1e-3
-# Facts up to this many rows are joined plainly; one task copes with all of them.
-SPLIT_MIN_ROWS = 20_000_000
-
+PARTS = 8
+_PART = "__part"
 _PER_KEY_HOWS = ("inner", "left", "left_semi", "left_anti")
 
 
-def hot_keys(df: DataFrame, key: str, share: float = HOT_KEY_SHARE) -> DataFrame:
-    """Candidate hot values of ``key``: a superset of the non-null values held by more
-    than ``share`` of the rows of ``df``, with at most ``1 / share`` values.
-
-    One pass of Spark's frequent-items aggregate; ``share`` must be at least 1e-4.
-    """
-    found = df.stat.freqItems([key], support=share)
-    return (
-        found.select(F.explode(F.col(f"{key}_freqItems")).alias(key))
-        .where(F.col(key).isNotNull())
-        .select(F.col(key).cast(df.schema[key].dataType).alias(key))
-    )
-
-
-def join_per_key(
-    fact: DataFrame,
-    dim: DataFrame,
-    key: str,
-    how: str = "inner",
-    share: float = HOT_KEY_SHARE,
-    min_rows: int | None = None,
-    hot: DataFrame | None = None,
-    total: int | None = None,
-) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a ``dim`` with at most one row per ``key``.
+def join_per_key(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner", parts: int = PARTS) -> DataFrame:
+    """``fact.join(dim, key, how)`` with the rows of each key dealt over ``parts`` tasks.
 
-    ``how`` is one of inner, left, left_semi and left_anti. ``min_rows`` defaults to
-    ``SPLIT_MIN_ROWS``. Use it where ``fact`` is a scan or a cheap projection: it is
-    counted and searched for hot keys first, then read once per side. A caller that
-    joins a derived fact can pass ``total`` (its row count) and ``hot`` (from
-    ``hot_keys`` on the scan it derives from, when the derivation keeps every row), so
-    the derived rows are not computed for the search.
+    ``how`` is one of inner, left, left_semi and left_anti. ``dim`` is repeated ``parts``
+    times, so it should be the much smaller side.
     """
     if how not in _PER_KEY_HOWS:
         raise ValueError(f"join_per_key supports {_PER_KEY_HOWS}, not {how!r}")
-    if hot is None:
-        total = fact.count() if total is None else total
-        if total <= (SPLIT_MIN_ROWS if min_rows is None else min_rows):
-            plain = fact.join(dim, key, how)
-            return plain.select(*fact.columns) if how in ("left_semi", "left_anti") else plain
-        hot = hot_keys(fact, key, share)
-    hot = F.broadcast(hot)
-    fact_hot = fact.join(hot, key, "left_semi")
-    fact_cold = fact.join(hot, key, "left_anti")
-    dim_hot = F.broadcast(dim.join(hot, key, "left_semi"))
-    joined_hot, joined_cold = fact_hot.join(dim_hot, key, how), fact_cold.join(dim, key, how)
-    if how in ("left_semi", "left_anti"):
-        joined_hot, joined_cold = joined_hot.select(*fact.columns), joined_cold.select(*fact.columns)
-    return joined_hot.unionByName(joined_cold)
+    dealt = fact.withColumn(_PART, F.pmod(F.xxhash64(*fact.columns), F.lit(parts)).cast("int"))
+    repeated = dim.withColumn(_PART, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return dealt.join(repeated, [key, _PART], how).drop(_PART)

@@ -201,8 +201,12 @@ def top_brand_buyers_above_state_avg_job(spark: SparkSession, data_dir: str) ->
 
 
 def car_owners_without_online_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Car owners outside Mass Customer with no online order in 2017."""
-    return _report(spark, data_dir, "car_owners_without_online_orders")
+    """Car owners outside Mass Customer with no online order in 2017.
+
+    Read from the raw tables: repeated orders and orders of unknown customers cannot
+    change which customers have none.
+    """
+    return reports.car_owners_without_online_orders(read_raw(spark, data_dir), **CAR_OWNERS)
 
 
 def car_owners_without_online_orders_trailing_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,8 +37,6 @@ from crankset.sources.tables import RetailTables
 
 APPROVED = "Approved"
 MASS_CUSTOMER = "Mass Customer"
-# Largest top-n list that is broadcast to the order lines; above it the join shuffles.
-BROADCAST_TOP_N_LIMIT = 100_000
 
 
 def _revenue(quantity: str = "quantity", price: str = "list_price"):
@@ -218,8 +216,6 @@ def top_brand_buyers_above_state_avg(t: RetailTables, top_n_brands: int) -> Data
     size, so customers meet the averages through the hot-key-aware join.
     """
     brands = top_brands_by_revenue(t, top_n_brands).select("brand")
-    if top_n_brands <= BROADCAST_TOP_N_LIMIT:
-        brands = F.broadcast(brands)
     top_products = t.products.join(brands, "brand", "left_semi").select("product_id")
     approved = _approved(t.orders).select("order_id", "customer_id")
     top_lines = join_per_key(t.items.select("order_id", "product_id"), top_products, "product_id", "left_semi")
@@ -287,9 +283,7 @@ def top_products_in_line(t: RetailTables, line: str = "Road", top_n_products: in
 
 def _top_product_counts(t: RetailTables, industry: str, line: str, top_n_products: int) -> DataFrame:
     top = top_products_in_line(t, line, top_n_products).select("product_id")
-    if top_n_products <= BROADCAST_TOP_N_LIMIT:
-        top = F.broadcast(top)
-    lines = t.items.select("order_id", "product_id").join(top, "product_id")
+    lines = join_per_key(t.items.select("order_id", "product_id"), top, "product_id")
     customers = t.customers.where(F.col("industry") == industry).select("customer_id")
     orders = t.orders.select("order_id", "customer_id").join(customers, "customer_id", "left_semi")
     return (
@@ -334,12 +328,11 @@ def high_value_customers(
     """
     customers = t.customers.where(F.col("industry").isin(*industries)).select("customer_id", "industry")
     orders = _approved(t.orders).select("order_id", "customer_id").join(customers, "customer_id")
-    priced = join_per_key(
-        t.items.select("order_id", "product_id", "quantity"), t.products.select("product_id", "list_price"), "product_id"
-    )
+    # Most lines belong to other orders; only the rest need a price.
+    lines = t.items.select("order_id", "product_id", "quantity").join(orders, "order_id")
+    priced = join_per_key(lines, t.products.select("product_id", "list_price"), "product_id")
     per_order = (
-        priced.join(orders, "order_id")
-        .groupBy("customer_id", "industry", "order_id")
+        priced.groupBy("customer_id", "industry", "order_id")
         .agg(F.sum(_revenue()).alias("order_revenue"))
     )
     per_customer = per_order.groupBy("customer_id", "industry").agg(

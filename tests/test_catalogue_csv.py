@@ -86,3 +86,13 @@ def test_csv_round_trip_through_files(spark, tmp_path):
     assert quarantine.count() == 0
     back = sorted(tuple(r)[2:] for r in typed.collect())
     assert back == sorted(tuple(r) for r in products.collect())
+
+
+def test_long_quoted_fields_and_line_ends(spark):
+    # Made-up lines: very long quoted brands, and a carriage return too many.
+    long_brand, quotes = "x, " * 17_000, '""' * 20_000
+    lines = [f'1,"{long_brand}",Road,low,small,1,2\r', f'2,"{quotes}",Road,low,small,1,2\r', "3,Trek,Road,low,small,1.00,3.00\r\r"]
+    feed = spark.createDataFrame([("f.csv", i + 2, line) for i, line in enumerate(lines)], schemas.PRODUCT_FEED)
+    typed, quarantine = parse_feed(feed)
+    assert {r.product_id: r.brand for r in typed.collect()} == {1: long_brand, 2: '"' * 20_000}
+    assert [r.line_no for r in quarantine.collect()] == [4]

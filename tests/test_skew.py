@@ -1,10 +1,10 @@
-"""Joins on a key that holds a third of the rows: same result, hot key kept out of the shuffle."""
+"""Joins on a key that holds a third of the rows: same result, the key dealt over several tasks."""
 
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from crankset.operators.skew import hot_keys, join_per_key
+from crankset.operators.skew import PARTS, join_per_key
 
 
 def multiset(df):
@@ -23,38 +23,26 @@ def _skewed(spark):
     return lines, dim
 
 
-def test_hot_keys_finds_the_dominant_key_within_the_bound(spark):
-    lines, _ = _skewed(spark)
-    found = [r.k for r in hot_keys(lines, "k", 0.01).collect()]
-    assert 0 in found and None not in found
-    assert len(found) <= 100
-
-
 def test_join_per_key_equals_the_plain_join(spark):
     lines, dim = _skewed(spark)
     for how in ("inner", "left", "left_semi", "left_anti"):
-        got = join_per_key(lines, dim, "k", how, share=0.01, min_rows=0)
+        got = join_per_key(lines, dim, "k", how)
         want = lines.join(dim, "k", how)
         assert sorted(got.columns) == sorted(want.columns)
         assert multiset(got.select(*want.columns)) == multiset(want), how
 
 
-def test_hot_key_rows_are_joined_by_broadcast(spark):
+def test_hot_key_is_split_over_tasks(spark):
     lines, dim = _skewed(spark)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+    spark.conf.set(names[0], "-1")
+    spark.conf.set(names[1], "false")
     try:
-        got = join_per_key(lines, dim, "k", "inner", share=0.01, min_rows=0)
-        got.collect()
-        plan = got._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan
+        joined = join_per_key(lines, dim.groupBy("k").agg(F.max("v").alias("v")), "k")
+        tasks = joined.where("k = 0").groupBy(F.spark_partition_id()).count().collect()
     finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
-
-
-def test_small_facts_are_joined_plainly(spark):
-    lines, dim = _skewed(spark)
-    got = join_per_key(lines, dim, "k", "inner", share=0.01)
-    assert "Union" not in got._jdf.queryExecution().optimizedPlan().toString()
-    assert multiset(got) == multiset(lines.join(dim, "k"))
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == 10_000
+    assert len(tasks) > PARTS // 3 and max(r["count"] for r in tasks) < 6_000
