@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and partition
 # counts from measured sizes and splits skewed join partitions.
@@ -62,3 +62,14 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def new_output_dir(spark: SparkSession, job_name: str) -> str:
     """A new, not yet existing folder for one run of ``job_name`` under ``shared_dir``."""
     return f"{shared_dir(spark)}/{job_name}/run-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back.
+
+    Later steps read files that every executor can reach, so a lost executor costs no
+    more than its own running tasks, and nothing before this point runs again.
+    """
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

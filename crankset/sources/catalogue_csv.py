@@ -14,9 +14,9 @@ values fit their types. Everything else goes to the quarantine with a reason.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crankset import schemas
 from crankset.functions.csv_fields import (
@@ -98,10 +98,7 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     seven catalogue columns under the declared schema; ``quarantine`` has
     ``file_name``, ``line_no``, the raw ``line`` and a ``reason``.
     """
-    return _split(_parsed(feed))
-
-
-def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    parsed = _parsed(feed)
     typed = parsed.where(F.col("reason").isNull()).select(
         "file_name", "line_no", *(F.col(c).cast(schemas.PRODUCT[c].dataType) for c in CATALOGUE_COLUMNS)
     )
@@ -110,21 +107,24 @@ def _split(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> DataFrame:
-    """Parse the feed, write typed rows to ``<out>/typed`` and bad lines to
-    ``<out>/quarantine``, and return the typed rows as written.
+    """Parse the feed into the new folder ``out_dir`` and return the typed rows as written.
 
-    The lines are parsed once and kept (memory, spilling to disk) for the two writes;
-    without that, each write's filter would be folded into the parsing expressions and
-    parse every line again.
+    Every line is parsed and written once, divided by ``outcome`` into typed rows and
+    quarantined lines; ``loaded_feed`` reads both.
     """
-    parsed = _parsed(feed).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed, quarantine = _split(parsed)
-        typed.write.mode("errorifexists").parquet(f"{out_dir}/typed")
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-    finally:
-        parsed.unpersist()
-    return spark.read.schema(schemas.FEED_PRODUCT).parquet(f"{out_dir}/typed")
+    bad = F.col("reason").isNotNull()
+    parsed = _parsed(feed).withColumn("line", F.when(bad, F.col("line")))
+    parsed = parsed.withColumn("outcome", F.when(bad, "quarantine").otherwise("typed"))
+    parsed.write.mode("errorifexists").partitionBy("outcome").parquet(out_dir)
+    return loaded_feed(spark, out_dir)[0]
+
+
+def loaded_feed(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """``(typed, quarantine)`` as ``load_feed`` wrote them; each reads only its own files."""
+    columns = [*schemas.FEED_PRODUCT.fields, T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+    written = spark.read.schema(T.StructType([*columns, T.StructField("outcome", T.StringType())])).parquet(out_dir)
+    typed = written.where(F.col("outcome") == "typed").select(*schemas.FEED_PRODUCT.fieldNames())
+    return typed, written.where(F.col("outcome") == "quarantine").select("file_name", "line_no", "line", "reason")
 
 
 def feed_from_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:

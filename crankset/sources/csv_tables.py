@@ -12,12 +12,12 @@ Empty fields follow the exports' convention: an unquoted empty field is null, a
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crankset import schemas
+from crankset.session import stored
 
 CORRUPT = "_corrupt_record"
 
@@ -55,21 +55,16 @@ def load_csv_tables(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFram
     """Load ``<csv_dir>/<table>.csv`` for the four raw tables into ``<out>/<table>.parquet``.
 
     Malformed rows go to ``<out>/_quarantine/<table>``. The output folder can be handed
-    to every job as its data folder. Each table is parsed once and kept (memory, spilling
-    to disk) for its two writes. Returns ``table_name``, ``loaded_rows``,
+    to every job as its data folder. Each table is parsed once, into the shared folder, and
+    divided from there. Returns ``table_name``, ``loaded_rows``,
     ``quarantined_rows`` counted from the written files.
     """
     counts = None
     for name, schema in schemas.RAW_SCHEMAS.items():
-        parsed = read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        try:
-            rows, quarantine = split_loaded(parsed, schema)
-            rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
-            quarantine.write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{name}")
-        finally:
-            parsed.unpersist()
+        parsed = stored(read_csv_table(spark, f"{csv_dir.rstrip('/')}/{name}.csv", schema), "parsed_csv")
+        rows, quarantine = split_loaded(parsed, schema)
+        rows.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/_quarantine/{name}")
         loaded = spark.read.parquet(f"{out_dir}/{name}.parquet").select(F.count(F.lit(1))).scalar()
         row = (
             spark.read.parquet(f"{out_dir}/_quarantine/{name}")

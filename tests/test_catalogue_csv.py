@@ -4,7 +4,7 @@ from decimal import Decimal as D
 
 from crankset import schemas
 from crankset.operators.dedup import dedup_products
-from crankset.sources.catalogue_csv import feed_from_files, load_feed, parse_feed
+from crankset.sources.catalogue_csv import feed_from_files, load_feed, loaded_feed, parse_feed
 from tests import fixture_data
 
 HEADER = '"product_id","brand","product_line","product_class","product_size","list_price","standard_cost"\r'
@@ -74,8 +74,10 @@ def test_header_is_line_one_of_each_file(spark):
 
 def test_load_feed_writes_typed_rows_and_quarantine(spark, out_dir):
     typed = load_feed(spark, _feed(spark, LINES), out_dir)
-    assert typed.count() == 5
-    assert spark.read.parquet(f"{out_dir}/quarantine").count() == 11
+    expected = parse_feed(_feed(spark, LINES))
+    assert typed.schema == schemas.FEED_PRODUCT and typed.count() == 5
+    for written, parsed in zip(loaded_feed(spark, out_dir), expected, strict=True):
+        assert sorted(map(str, written.collect())) == sorted(map(str, parsed.collect()))
 
 
 def test_csv_round_trip_through_files(spark, tmp_path):
