@@ -19,13 +19,14 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from crankset.operators import quality
-from crankset.operators.cleaning import report_tables
+from crankset.operators.cleaning import clean_tables, report_tables
 from crankset.operators.dedup import dedup_products, survivor_rule_impact
-from crankset.plans import checks, publish, reports
+from crankset.plans import checks, publish, reports, sales, segments
 from crankset.plans import reference_sql as sqlref
-from crankset.session import new_output_dir
+from crankset.session import new_output_dir, stored
 from crankset.sources.catalogue_csv import LINE_PATTERN, load_feed, quarantine_summary
-from crankset.sources.tables import RetailTables, read_feed, read_raw
+from crankset.sources.tables import RetailTables, read_feed, read_raw, stream_feed
+from crankset.streaming.catalogue_history import follow_catalogue
 
 # ---------------------------------------------------------------- standard parameters
 
@@ -270,6 +271,39 @@ def customer_recency_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
     return reports.customer_recency_frequency(_clean(spark, data_dir))
 
 
+# ---------------------------------------------------------------- catalogue history, sales and segments
+
+
+def catalogue_change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the catalogue exports as a stream and return every product's successive versions."""
+    out_dir = new_output_dir(spark, "catalogue_change_history")
+    return follow_catalogue(spark, stream_feed(spark, data_dir), f"{out_dir}/lines", f"{out_dir}/progress")
+
+
+def publish_sales_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one wide table of clean order lines; return its rows."""
+    return sales.publish_sales_mart(spark, _clean(spark, data_dir), new_output_dir(spark, "publish_sales_mart"))
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order at least twice, with their lift."""
+    return sales.products_bought_together(stored(sales.baskets(clean_tables(read_raw(spark, data_dir))), "baskets"))
+
+
+def _customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stored(reports.customer_recency_frequency(_clean(spark, data_dir)), "customer_activity")
+
+
+def customer_rfm_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores from 1 to 5 on recency, order frequency and revenue for every buying customer."""
+    return segments.customer_rfm_scores(_customer_activity(spark, data_dir))
+
+
+def predict_high_value_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that a customer's profile brings high revenue, for every customer."""
+    return segments.predict_high_value_customers(read_raw(spark, data_dir).customers, _customer_activity(spark, data_dir))
+
+
 # Every job by name, for the command line.
 JOBS = {
     "csv_typed_load": csv_typed_load_job,
@@ -308,6 +342,11 @@ JOBS = {
     "quarantine_summary": quarantine_summary_job,
     "monthly_line_revenue": monthly_line_revenue_job,
     "customer_recency_frequency": customer_recency_frequency_job,
+    "catalogue_change_history": catalogue_change_history_job,
+    "publish_sales_mart": publish_sales_mart_job,
+    "products_bought_together": products_bought_together_job,
+    "customer_rfm_scores": customer_rfm_scores_job,
+    "predict_high_value_customers": predict_high_value_customers_job,
 }
 
 
@@ -377,6 +416,10 @@ def reference_sql() -> dict[str, str]:
             "quarantine_summary": r.render("sources/quarantine_summary.sql", line_pattern=LINE_PATTERN),
             "monthly_line_revenue": r.render("plans/monthly_line_revenue.sql"),
             "customer_recency_frequency": r.render("plans/customer_recency_frequency.sql"),
+            "publish_sales_mart": r.render("plans/publish_sales_mart.sql"),
+            "products_bought_together": r.render("plans/products_bought_together.sql"),
+            "customer_rfm_scores": r.customer_rfm_scores_sql(),
+            "catalogue_change_history": r.catalogue_change_history_sql(LINE_PATTERN),
         }
     )
     return out

@@ -101,6 +101,18 @@ def quality_checks_report_sql() -> str:
     )
 
 
+def customer_rfm_scores_sql() -> str:
+    return Template(_read("plans/customer_rfm_scores.sql")).substitute(
+        activity=render("plans/customer_recency_frequency.sql")
+    )
+
+
+def catalogue_change_history_sql(line_pattern: str) -> str:
+    return Template(_read("streaming/catalogue_change_history.sql")).substitute(
+        typed=render("sources/csv_typed_load.sql", line_pattern=line_pattern)
+    )
+
+
 def run_reports_sql(report_sql: Mapping[str, str]) -> str:
     """Row count of every report, from each report's own statement."""
     parts = [

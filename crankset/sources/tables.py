@@ -52,3 +52,9 @@ def read_raw(spark: SparkSession, data_dir: str) -> RetailTables:
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the catalogue CSV exports stored one text line per row."""
     return spark.read.schema(schemas.PRODUCT_FEED).parquet(table_path(data_dir, "product_feed"))
+
+
+def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lines as a stream. A stream can read a table of one file only by a pattern,
+    hence the braces."""
+    return spark.readStream.schema(schemas.PRODUCT_FEED).parquet(table_path(data_dir, "{product_feed}"))

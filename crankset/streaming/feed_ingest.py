@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from crankset.sources.catalogue_csv import lines_of_files, parse_feed
@@ -34,6 +34,28 @@ class FeedIngest:
         self.quarantine.stop()
 
 
+def ingest_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> FeedIngest:
+    """Start parsing the streaming feed lines ``lines`` (``file_name``, ``line_no``, ``line``).
+
+    Typed rows go to ``<out>/typed`` and bad lines to ``<out>/quarantine``; progress is
+    kept under ``checkpoint_dir`` (on the cluster's shared storage). With
+    ``available_now`` the queries load everything present and stop.
+    """
+    typed, quarantine = parse_feed(lines)
+
+    def sink(df: DataFrame, name: str) -> StreamingQuery:
+        writer = (
+            df.writeStream.format("parquet")
+            .option("path", f"{out_dir}/{name}")
+            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
+            .outputMode("append")
+        )
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        return writer.start()
+
+    return FeedIngest(typed=sink(typed, "typed"), quarantine=sink(quarantine, "quarantine"))
+
+
 def start_feed_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -42,12 +64,9 @@ def start_feed_ingest(
     available_now: bool = True,
     max_files_per_batch: int = 100,
 ) -> FeedIngest:
-    """Start ingesting CSV exports from ``landing_dir``.
+    """Start ingesting CSV exports from ``landing_dir``; see ``ingest_lines``.
 
-    Typed rows go to ``<out>/typed`` and bad lines to ``<out>/quarantine``; progress is
-    kept under ``checkpoint_dir`` (on the cluster's shared storage). With
-    ``available_now`` the queries load every file present and stop; otherwise they keep
-    watching the folder.
+    Without ``available_now`` the queries keep watching the folder.
     """
     files = (
         spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
@@ -55,16 +74,4 @@ def start_feed_ingest(
         .format("text")
         .load(landing_dir)
     )
-    typed, quarantine = parse_feed(lines_of_files(files))
-
-    def sink(df, name: str) -> StreamingQuery:
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", f"{out_dir}/{name}")
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .outputMode("append")
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
-
-    return FeedIngest(typed=sink(typed, "typed"), quarantine=sink(quarantine, "quarantine"))
+    return ingest_lines(lines_of_files(files), out_dir, checkpoint_dir, available_now)

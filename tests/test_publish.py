@@ -1,5 +1,6 @@
 """Publishing jobs: curated layer, orphan purge, clean tables and report runs."""
 
+import datetime as dt
 from collections import Counter
 
 import pytest
@@ -77,14 +78,17 @@ def test_run_reports_writes_every_report(spark, test_data_dir, tmp_path):
     raw = read_raw(spark, f"{test_data_dir}/sf0.01")
     published, out = str(tmp_path / "clean"), str(tmp_path / "reports")
     publish.load_clean_publish(spark, raw, published)
-    counts = {r.report_name: r.row_count
-              for r in publish.run_reports(spark, published, out, jobs.STANDARD_REPORTS).collect()}
+    # One week's orders, since over all dates IT customers buy every brand.
+    exclusive, params = jobs.STANDARD_REPORTS["brands_exclusive_to_industry"]
+    week = {**params, "start": dt.date(2017, 1, 1), "end": dt.date(2017, 1, 8)}
+    report_set = {**jobs.STANDARD_REPORTS, "brands_exclusive_to_industry": (exclusive, week)}
+    counts = {r.report_name: r.row_count for r in publish.run_reports(spark, published, out, report_set).collect()}
     assert set(counts) == set(jobs.STANDARD_REPORTS)
     tables = publish.read_published(spark, published)
-    for name, (fn, params) in jobs.STANDARD_REPORTS.items():
+    for name, (fn, params) in report_set.items():
         assert counts[name] == fn(tables, **params).count()
     brands = [r.brand for r in spark.read.parquet(f"{out}/brands_exclusive_to_industry").collect()]
-    assert brands == sorted(brands)
+    assert len(brands) > 1 and brands == sorted(brands, key=lambda b: (b is None, b or ""))
 
 
 def test_purge_writes_an_empty_removed_dataset_when_nothing_is_orphaned(spark, out_dir):
