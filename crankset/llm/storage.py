@@ -4,21 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crankset.session import new_output_dir
+from crankset.session import stored
 from crankset.sources.tables import table_path
 
+__all__ = ["read", "stored"]
+
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One corpus table of a data folder with the columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the cluster's shared folder and read back.
-
-    Later steps read files that every executor can reach, so a lost executor costs no
-    more than its own running tasks, and nothing before this point runs again.
-    """
-    path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -14,7 +14,7 @@ SENTENCE = "the quick brown fox jumps over the lazy dog near the old river bank
 DOCS = [
     (1, SENTENCE, "a"), (2, SENTENCE, "a"), (3, SENTENCE.upper() + " ", "b"), (4, None, None), (5, "", "b"), (6, " \n\t", None),
     (7, "one word", "a"), (8, "x" * 5000 + " " + "lorem ipsum " * 3000, "a"), (8, "x" * 5000 + " " + "lorem ipsum " * 3000, "a"), (None, "no id here", "b"),
-]
+]
 SCHEMA = "doc_id bigint, text string, source string"
 
 
@@ -72,7 +72,7 @@ def test_contamination_equals_scanning_for_every_window(spark, docs, empty):
     found = {(r.id, r.n_words, r.n_hit, tuple(sorted(r["items"]))) for r in decontamination.contamination(docs, items).collect()}
     assert found == {
         (1, 16, 16, (1,)), (2, 16, 16, (1,)), (3, 16, 16, (1,)), (4, 0, 0, ()), (5, 0, 0, ()), (6, 0, 0, ()), (7, 2, 1, (2,)), (8, 6001, 0, ()), (None, 3, 3, ()),
-    }
+    }
     assert decontamination.contamination(docs, items.where("false")).where("n_hit > 0").count() == 0
     assert decontamination.contamination(empty, items).count() == 0
     assert {r.doc_id for r in decontamination.without_contaminated(docs, items).collect()} == {4, 5, 6, 8}

@@ -27,7 +27,7 @@ def test_main_text_of_a_host(spark):
         (1, "http://h/1", page.format("<article><h1>Head</h1><p>One &amp; <b>t</b>wo<br>three<p>four\n five</article>")),
         (2, "http://h/2", page.format("<article><h1>B</h1><p>x &lt;p&gt;</p><aside>note</aside><section class=comments><p>me too</p></section></article>")),
         (3, "http://h/3", None), (4, None, ""), (5, "http://i/", "plain text"), (6, "http://h/6", "<script>var t='</p>'"), (7, "http://j", page.format("<div><p>no article</p></div>")),
-    ]
+    ]
     pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
     found = {r.page_id: r.main_text for r in page_text.with_main_text(pages).collect()}
     assert found == {1: "Head One & two three four five", 2: "B x <p>", 3: "", 4: "", 5: "plain text", 6: "", 7: "no article"}
