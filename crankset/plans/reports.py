@@ -13,10 +13,9 @@ of them, one reseller about 3% of the orders, one state two fifths of the custom
 reports therefore aggregate lines to one row per product (or per customer and product)
 *before* joining the product dimension where they can; where lines must meet the
 catalogue row by row, and where customers meet their state, they go through
-``join_per_key``, which joins hot keys through a bounded broadcast. Lines meet orders on
+``join_per_key``, which deals each key over several tasks. Lines meet orders on
 ``order_id``, and per-customer totals are built per order first and then per customer, so
-a hot customer's rows are combined map-side rather than in one task. Explicit broadcasts
-are bounded: top-n lists (n rows) and hot keys' dimension rows; every other join strategy
+a hot customer's rows are combined map-side rather than in one task. Every join strategy
 is left to AQE, which broadcasts a side only after measuring it at run time.
 """
 
