@@ -25,7 +25,7 @@ from operator import or_
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read
@@ -189,7 +189,7 @@ def _shard(shard: int, keys: list[int | None], parts: list[bytes]) -> dict:
     return {
         "shard": shard, "first_key": known[0], "last_key": known[-1], "n_ids": int(starts[-1]), "keys": keys, "starts": starts.tobytes(),
         "payload": b"".join(parts), "levels": levels, "fingerprints": prints.tobytes(), "places": places.tobytes(),
-    }
+    }
 
 
 def write_shards(
@@ -241,13 +241,15 @@ def _found(shard: dict, wanted: list[int | None]) -> Iterator[tuple[int | None,
             place += 1
 
 
-def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None) -> DataFrame:
+def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None, ids_as: Column | None = None) -> DataFrame:
     """Documents of the shards under ``path``: ``key``, ``start``, ``n_ids`` and ``ids``.
 
     ``start`` is the number of ids of all documents before it. With ``keys``, a list short
     enough for a filter, only shards that can hold them are opened and their index finds
     each document in constant time; otherwise all documents are listed. Only the shards'
-    sizes are brought into one order for the starts, one narrow row per shard.
+    sizes are brought into one order for the starts, one narrow row per shard. ``ids_as``
+    is an expression over ``ids`` to return in their place, such as a checksum; the ids
+    themselves are then never shuffled.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
     if keys is not None:
@@ -267,7 +269,7 @@ def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None
     before = F.coalesce(F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = shards.select("shard", before.alias("before"))
     listed = chosen.mapInArrow(documents, "key bigint, shard bigint, offset bigint, ids binary")
-    listed = listed.select("key", "shard", "offset", F.floor(F.octet_length("ids") / 4).alias("n_ids"), "ids")
+    listed = listed.select("key", "shard", "offset", F.floor(F.octet_length("ids") / 4).alias("n_ids"), (F.col("ids") if ids_as is None else ids_as).alias("ids"))
     return listed.join(starts, "shard").select("key", (F.col("before") + F.col("offset")).alias("start"), "n_ids", "ids")
 
 
@@ -275,8 +277,8 @@ def encoded_documents(docs: DataFrame, tokenizer_path: str, key_col: str = "doc_
     """Write the shards of ``docs`` to the shared folder and describe each document as read back."""
     path = new_output_dir(docs.sparkSession, "token-shards")
     write_shards(docs, path, tokenizer_path, key_col, text_col)
-    found = read_documents(docs.sparkSession, path)
-    return found.select(F.col("key").alias(key_col), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    found = read_documents(docs.sparkSession, path, ids_as=F.crc32("ids"))
+    return found.select(F.col("key").alias(key_col), "start", F.col("n_ids").alias("n_tokens"), F.col("ids").alias("ids_crc32"))
 
 
 def document_token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
