@@ -37,7 +37,9 @@ END_ID = 0
 # A shard is closed when it holds this many ids.
 SHARD_IDS = 1 << 20
 # Encoded words a worker keeps; when there are more, it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
+# Characters encoded at a time; the memory of a worker grows with them.
+PORTION_CHARS = 1 << 22
 SHARD_SCHEMA = (
     "shard bigint, first_key bigint, last_key bigint, n_ids bigint, keys array<bigint>, starts binary, "
     "payload binary, levels array<binary>, fingerprints binary, places binary"
@@ -208,13 +210,14 @@ def write_shards(
         encoder, keys, parts, size = _encoder(tokenizer_path), [], [], 0
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for key, ids in zip(batch["key"].to_pylist(), chain.from_iterable(map(encoder.encode_all, portions(batch["text"].to_pylist()))), strict=True):
+            for key, ids in zip(batch["key"].to_pylist(), chain.from_iterable(map(encoder.encode_all, portions(batch["text"].to_pylist(), PORTION_CHARS))), strict=True):
                 keys.append(key)
                 parts.append(ids + end)
                 size += len(parts[-1]) // 4
                 if size >= shard_ids:
                     yield pa.RecordBatch.from_pylist([_shard(shard, keys, parts)], schema=SHARD_FIELDS)
                     keys, parts, size, shard = [], [], 0, shard + 1
+                    pa.default_memory_pool().release_unused()
         if keys:
             yield pa.RecordBatch.from_pylist([_shard(shard, keys, parts)], schema=SHARD_FIELDS)
 
