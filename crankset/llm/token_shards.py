@@ -36,6 +36,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
 # A shard is closed when it holds this many ids.
 SHARD_IDS = 1 << 20
+# Characters of a text that decide, among documents of one key, which task encodes it.
+SPREAD_CHARS = 64
 # Encoded words a worker keeps; when there are more, it starts afresh.
 CACHE_ENTRIES = 200_000
 # Characters encoded at a time; the memory of a worker grows with them.
@@ -222,7 +224,9 @@ def write_shards(
             yield pa.RecordBatch.from_pylist([_shard(shard, keys, parts)], schema=SHARD_FIELDS)
 
     rows = docs.select(F.col(key_col).cast("bigint").alias("key"), F.col(text_col).alias("text"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "text")
+    # A repeated or null key may hold many documents: their texts' beginnings deal them over
+    # several tasks, in an order that agrees with that of the whole texts.
+    ordered = rows.repartitionByRange(F.col("key"), F.substring("text", 1, SPREAD_CHARS)).sortWithinPartitions("key", "text")
     ordered.mapInArrow(encode, SHARD_SCHEMA).write.parquet(path)
 
 

@@ -133,6 +133,23 @@ def test_token_shards_round_trip(spark, docs, empty, out_dir):
     assert token_shards.encoded_documents(empty, path).count() == 0
 
 
+def test_documents_of_one_key_are_encoded_by_several_tasks(spark, out_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_shards.TOKENIZER_FILE)
+    rows = spark.range(400).select(F.lit(None).cast("bigint").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        token_shards.write_shards(rows, out_dir, path)
+    finally:
+        spark.conf.set(coalesce, before)
+    assert spark.read.parquet(out_dir).count() > 1
+    found = sorted(token_shards.read_documents(spark, out_dir).collect(), key=lambda r: r.start)
+    encoder = token_shards.WordEncoder(path)
+    end = np.array([token_shards.END_ID], dtype="<u4").tobytes()
+    assert [bytes(r.ids) for r in found] == [encoder.whole(f"text {i}") + end for i in sorted(range(400), key=str)]
+
+
 def test_hash_index_is_minimal_and_perfect():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
     levels, slots = token_shards.build_index(keys)
