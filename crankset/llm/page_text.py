@@ -1,12 +1,12 @@
 """Main text of web pages by wrappers inferred per host.
 
-Pages of one host come from few templates. A page's token stream -- tags and texts, texts
-reduced to slots -- is nested by its elements, and the streams of a host are aligned one
-after another into a union-free regular expression: where they disagree, elements that
-only some pages have become optional groups, elements that follow each other under the
-same name become repeated groups, and texts become slots. The wrapper of a host then says
-which slots hold the article and which hold menus, adverts and the like, and the article's
-slots are read from every page.
+Pages of one host come from few templates. A page's token stream -- tags and texts -- is
+nested by its elements, and the streams of a host are aligned one after another into a
+union-free regular expression: where they disagree, elements that only some pages have
+become optional groups, elements that follow each other under the same name become
+repeated groups, and texts that change become slots. Texts that stay the same belong to
+the template. The wrapper of a host then says which slots hold the article and which hold
+menus, adverts and the like, and the article's slots are read from every page.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,35 +86,55 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 # ---------------------------------------------------------------- wrappers
 #
-# A wrapper is a nested list [name, optional, repeated, slot, children].
+# A wrapper is a nested list [name, optional, repeated, fixed, pages, children]. ``fixed``
+# has the hashes of the element's own texts that are the same on all pages which have texts
+# there, ``pages`` the hashes of two such pages that differ, or of the only one.
+
+
+def text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text)
 
 
 def skeleton(page: str | None) -> list:
     """One page as a wrapper of its own: its blocks by path, with runs of like elements folded."""
-    root = ["", False, False, False, []]
-    for path, _ in blocks(page):
+    root = ["", False, False, [], [], []]
+    found = list(blocks(page))
+    of_page = text_hash("\n".join(text for _, text in found))
+    for path, text in found:
         node = root
         for name in path:
-            last = node[4][-1] if node[4] else None
+            last = node[5][-1] if node[5] else None
             if last is None or last[0] != name:
-                node[4].append(last := [name, False, False, False, []])
+                node[5].append(last := [name, False, False, [], [], []])
             node = last
-        node[2], node[3] = node[2] or node[3], True
+        node[2], node[4] = node[2] or bool(node[4]), [of_page]
+        node[3].append(text_hash(text))
     return root
 
 
-def aligned(one: list, other: list) -> list:
+def _fixed(one: list, other: list, siblings: bool) -> list[int]:
+    """Texts that stay the same in two aligned elements, of different pages or of the same ones."""
+    if siblings and one[4] != other[4]:
+        # Seen on different pages: only what two pages confirm is known to stay.
+        return sorted({text for node in (one, other) if len(node[4]) > 1 for text in node[3]})
+    if siblings or not one[4] or not other[4]:
+        return sorted({*one[3], *other[3]})
+    return sorted({*one[3]} & {*other[3]})
+
+
+def aligned(one: list, other: list, siblings: bool = False) -> list:
     """The wrapper of everything that either wrapper describes.
 
     Children are matched by name, in order. What only one side has becomes optional; a
-    name that comes again right after itself becomes one repeated group.
+    name that comes again right after itself becomes one repeated group, whose members are
+    aligned as ``siblings``: their texts stand beside each other and need not be the same.
     """
     children: list[list] = []
-    left, right = one[4], other[4]
+    left, right = one[5], other[5]
     i = j = 0
     while i < len(left) or j < len(right):
         if i < len(left) and j < len(right) and left[i][0] == right[j][0]:
-            found = aligned(left[i], right[j])
+            found = aligned(left[i], right[j], siblings)
             i, j = i + 1, j + 1
         else:
             ahead = next((k for k in range(j, len(right)) if i < len(left) and right[k][0] == left[i][0]), None)
@@ -122,23 +143,41 @@ def aligned(one: list, other: list) -> list:
             found[1] = True
             i, j = i + from_left, j + (not from_left)
         if children and children[-1][0] == found[0]:
-            children[-1] = aligned(children[-1], found)
+            children[-1] = aligned(children[-1], found, siblings=True)
             children[-1][2] = True
         else:
             children.append(found)
-    return [one[0], one[1] or other[1], one[2] or other[2], one[3] or other[3], children]
+    return [one[0], one[1] or other[1], one[2] or other[2], _fixed(one, other, siblings), sorted({*one[4], *other[4]})[:2], children]
 
 
 def expression(wrapper: list) -> str:
-    """A wrapper as a union-free regular expression; ``#`` is a text slot."""
-    name, optional, repeated, slot, children = wrapper
-    inner = ("#" if slot else "") + "".join(map(expression, children))
+    """A wrapper as a union-free regular expression; ``#`` is a text."""
+    name, optional, repeated, _, pages, children = wrapper
+    inner = ("#" if pages else "") + "".join(map(expression, children))
     body = f"<{name}>{inner}</{name.partition('.')[0]}>" if name else inner
     return f"({body}){'*' if optional and repeated else '?' if optional else '+'}" if optional or repeated else body
 
 
-def article_slots(wrapper: list) -> set[tuple[str, ...]]:
-    """Paths of the slots that hold the article.
+def template_texts(wrapper: list) -> dict[tuple[str, ...], set[int]]:
+    """Hashes of the texts that stay the same on a host's pages, by path.
+
+    A text that only one page shows, or copies of one page, is not known to stay.
+    """
+    found: dict[tuple[str, ...], set[int]] = {}
+
+    def visit(node: list, path: tuple[str, ...]) -> None:
+        path = (*path, node[0]) if node[0] else path
+        if len(node[4]) > 1 and node[3]:
+            found.setdefault(path, set()).update(node[3])
+        for child in node[5]:
+            visit(child, path)
+
+    visit(wrapper, ())
+    return found
+
+
+def article_slots(wrapper: list) -> tuple[set[tuple[str, ...]], bool]:
+    """Paths of the slots that hold the article, and whether the pages mark it as such.
 
     With an article or main element these are the slots inside it, else all; without those
     inside menus, adverts, comments and other parts that stand apart, by element or name.
@@ -151,13 +190,29 @@ def article_slots(wrapper: list) -> set[tuple[str, ...]]:
             return
         inside = inside or tag in ARTICLE
         path = (*path, node[0]) if node[0] else path
-        if node[3]:
+        if node[4]:
             slots.append((path, inside))
-        for child in node[4]:
+        for child in node[5]:
             visit(child, path, inside)
 
     visit(wrapper, (), False)
-    return {path for path, inside in slots if inside} or {path for path, _ in slots}
+    marked = {path for path, inside in slots if inside}
+    return marked or {path for path, _ in slots}, bool(marked)
+
+
+def article_texts(page: str | None, slots: tuple[set[tuple[str, ...]], bool], template: dict[tuple[str, ...], set[int]]) -> list[str]:
+    """The article's texts on one page of a host with these slots and template texts.
+
+    A marked article is taken whole, with texts that other pages repeat. Elsewhere only
+    texts that change from page to page are taken. A page without any of the slots is read
+    by its own wrapper.
+    """
+    found = list(blocks(page))
+
+    def taken(paths: set[tuple[str, ...]], marked: bool) -> list[str]:
+        return [text for path, text in found if path in paths and (marked or path not in template or text_hash(text) not in template[path])]
+
+    return taken(*slots) or (taken(*article_slots(skeleton(page))) if found else [])
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -194,25 +249,20 @@ def with_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url
     """``pages`` with the column ``name``: the article of each page, its blocks joined by spaces.
 
     A null or empty page has an empty text. A null url or one without a host counts as one
-    more host. A page without any of its host's article slots is read by its own wrapper.
+    more host. A page that has nothing but texts of its host's template has an empty text.
     """
     host = host_and_path(F.col(url_col))[0]
     wrappers = stored(infer_wrappers(pages.select(host.alias("host"), F.col(html_col).alias("html"))), "wrappers")
 
     @F.pandas_udf("string")
     def extract(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        slots: dict[str, set] = {}
+        known: dict[str, tuple] = {}
         for htmls, found in batches:
             texts = []
             for page, wrapper in zip(htmls, found, strict=True):
-                if wrapper not in slots:
-                    slots[wrapper] = article_slots(json.loads(wrapper))
-                read_blocks = list(blocks(page))
-                kept = [text for path, text in read_blocks if path in slots[wrapper]]
-                if read_blocks and not kept:
-                    own = article_slots(skeleton(page))
-                    kept = [text for path, text in read_blocks if path in own]
-                texts.append(" ".join(kept))
+                if wrapper not in known:
+                    known[wrapper] = article_slots(whole := json.loads(wrapper)), template_texts(whole)
+                texts.append(" ".join(article_texts(page, *known[wrapper])))
             yield pd.Series(texts, dtype=object)
 
     known = wrappers.select(F.col("host").alias("host_of_wrapper"), F.col("wrapper").alias("wrapper_of_host"))

@@ -34,6 +34,17 @@ def test_main_text_of_a_host(spark):
     assert page_text.with_main_text(pages.where("false")).count() == 0
 
 
+def test_texts_that_stay_the_same_are_no_article(spark):
+    # Made-up pages: menu and notice stand in plain elements, and nothing marks the article.
+    page = "<body><div><ul><li>Home<li>About</ul></div><div>All prices in euro</div><div><h1>{}</h1><p>{}</p>{}</div></body>"
+    rows = [(1, "http://h/1", page.format("One", "first", "")), (2, "http://h/2", page.format("Two", "second", "<blockquote>once</blockquote>")), (3, "http://h/3", page.format("Three", "third", ""))]
+    rows += [(4, "http://copies/1", rows[0][2]), (5, "http://copies/2", rows[0][2])]
+    rows += [(i, f"http://marked/{i}", f"<div>Menu</div><article><h1>Same</h1><p>{i}</p></article>") for i in (6, 7)] + [(8, "http://marked/8", "<div>Menu</div><p>eight</p>")]
+    found = {r.page_id: r.main_text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    whole = "Home About All prices in euro One first"
+    assert found == {1: "One first", 2: "Two second once", 3: "Three third", 4: whole, 5: whole, 6: "Same 6", 7: "Same 7", 8: "eight"}
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one, two = (page_text.skeleton(h) for h in ("<ul><li>a<li>b</ul><p>x</p>", "<ul><li>a</ul><h2>y</h2><p>x</p>"))
     assert page_text.expression(page_text.aligned(one, two)) == "<ul>(<li>#</li>)+</ul>(<h2>#</h2>)?<p>#</p>"
