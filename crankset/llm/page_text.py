@@ -35,10 +35,13 @@ VOID = set("area base br col embed hr img input link meta param source track".sp
 # Blocks that end where the next block of the same kind begins.
 OPEN_ENDED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
+# What a form or an element with a telling name holds if it is laid around a whole page.
+CONTENT = set("div p table td h1 h2 h3 h4 h5 h6".split())
 APART = set("head nav aside footer form menu dialog button select figcaption".split())
+# Names that say whether a page has such a part, like no-sidebar or comments-open, do not name the part.
 APART_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|"
-    r"comments?|replies|disqus|footer|share|social|related|recommended|subscribe|newsletter|login|search|skip)(?:$|[\s_-])",
+    r"(?:^|[\s_]|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\belementor)-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|"
+    r"comments?|replies|disqus|footer|share|social|related|recommended|subscribe|newsletter|login|search|skip)(?:$|[\s_]|-(?!(?:open|closed|enabled|disabled)\b))",
     re.IGNORECASE,
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -176,26 +179,39 @@ def template_texts(wrapper: list) -> dict[tuple[str, ...], set[int]]:
     return found
 
 
+def _holds(node: list, tags: set[str]) -> bool:
+    """Whether one of ``tags`` stands in an element, other than as a comment, advert or the like."""
+    for child in node[5]:
+        tag, _, names = child[0].partition(".")
+        if tag in tags and not APART_NAMES.search(names) or _holds(child, tags):
+            return True
+    return False
+
+
 def article_slots(wrapper: list) -> tuple[set[tuple[str, ...]], bool]:
     """Paths of the slots that hold the article, and whether the pages mark it as such.
 
     With an article or main element these are the slots inside it, else all; without those
     inside menus, adverts, comments and other parts that stand apart, by element or name.
+    Forms and names such as ``has-sidebar`` are also laid around whole pages: an element
+    that is apart by these alone is not if it holds the article, or if nothing is left
+    without it and it holds content.
     """
-    slots: list[tuple[tuple[str, ...], bool]] = []
 
-    def visit(node: list, path: tuple[str, ...], inside: bool) -> None:
+    def visit(node: list, path: tuple[str, ...], inside: bool, kept: set[str]) -> Iterator[tuple[tuple[str, ...], bool]]:
         tag, _, names = node[0].partition(".")
-        if tag in APART or (tag == "header" and not inside) or (tag not in {"html", "body"} | ARTICLE and APART_NAMES.search(names)):
+        if tag in APART - {"form"} or (tag == "header" and not inside):
+            return
+        if (tag == "form" or tag not in {"html", "body"} | ARTICLE and APART_NAMES.search(names)) and not _holds(node, kept):
             return
         inside = inside or tag in ARTICLE
         path = (*path, node[0]) if node[0] else path
         if node[4]:
-            slots.append((path, inside))
+            yield path, inside
         for child in node[5]:
-            visit(child, path, inside)
+            yield from visit(child, path, inside, kept)
 
-    visit(wrapper, (), False)
+    slots = list(visit(wrapper, (), False, ARTICLE)) or list(visit(wrapper, (), False, CONTENT))
     marked = {path for path, inside in slots if inside}
     return marked or {path for path, _ in slots}, bool(marked)
 

@@ -45,6 +45,17 @@ def test_texts_that_stay_the_same_are_no_article(spark):
     assert found == {1: "One first", 2: "Two second once", 3: "Three third", 4: whole, 5: whole, 6: "Same 6", 7: "Same 7", 8: "eight"}
 
 
+def test_elements_around_a_whole_page_are_no_menus():
+    article = "<article><h1>Head</h1><p>text</p><div class=share><p>tell</p></div><ol class=comments><li><article class=comment>me too</article></ol></article>"
+    for around in ("div class=no-sidebar", "div class='content with sidebar'", "section class=comments-open", "div class=elementor-widget", "form"):
+        for inner, text in ((article, ["Head", "text"]), ("<h1>Head</h1><p>text</p><div class=menu>Home</div>", ["Head", "text"])):
+            page = f"<body><nav>Home</nav><{around}>{inner}</{around.split()[0]}><div class=sidebar>more</div></body>"
+            slots = page_text.article_slots(page_text.skeleton(page))
+            assert [t for path, t in page_text.blocks(page) if path in slots[0]] == text, page
+    assert not any(map(page_text.APART_NAMES.search, ("no-sidebar", "has-sidebar", "content-with-sidebar", "comments-open", "elementor-widget")))
+    assert all(map(page_text.APART_NAMES.search, ("top ad", "main-sidebar", "sidebar-left", "comments", "widget_text")))
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one, two = (page_text.skeleton(h) for h in ("<ul><li>a<li>b</ul><p>x</p>", "<ul><li>a</ul><h2>y</h2><p>x</p>"))
     assert page_text.expression(page_text.aligned(one, two)) == "<ul>(<li>#</li>)+</ul>(<h2>#</h2>)?<p>#</p>"
