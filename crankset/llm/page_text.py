@@ -25,19 +25,20 @@ from crankset.llm.storage import read, stored
 from crankset.llm.url_filters import host_and_path
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<(?P<raw>script|style|noscript|template|textarea|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>|(?P<text>[^<]+|<)",
     re.IGNORECASE | re.DOTALL,
 )
 # Elements that stand within a line of text; all others begin a block.
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+INLINE |= set("math semantics mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom msub msup msubsup munder mover munderover mmultiscripts".split())
 VOID = set("area base br col embed hr img input link meta param source track".split())
 # Blocks that end where the next block of the same kind begins.
 OPEN_ENDED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 ARTICLE = {"article", "main"}
 # What a form or an element with a telling name holds if it is laid around a whole page.
 CONTENT = set("div p table td h1 h2 h3 h4 h5 h6".split())
-APART = set("head nav aside footer form menu dialog button select figcaption".split())
+APART = set("head nav aside footer form menu dialog button select".split())
 # Names that say whether a page has such a part, like no-sidebar or comments-open, do not name the part.
 APART_NAMES = re.compile(
     r"(?:^|[\s_]|(?<!\bno)(?<!\bhas)(?<!\bwith)(?<!\bwithout)(?<!\belementor)-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|alert|popup|modal|menu|nav\w*|breadcrumbs?|sidebar|widget|"

@@ -56,6 +56,11 @@ def test_elements_around_a_whole_page_are_no_menus():
     assert all(map(page_text.APART_NAMES.search, ("top ad", "main-sidebar", "sidebar-left", "comments", "widget_text")))
 
 
+def test_captions_and_formulas_belong_to_the_article():
+    page = "<article><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn></math> holds</p><figure><img src=a><figcaption>A curve</figcaption></figure></article>"
+    assert page_text.article_texts(page, page_text.article_slots(page_text.skeleton(page)), {}) == ["If x=1 holds", "A curve"]
+
+
 def test_wrapper_has_optional_and_repeated_groups():
     one, two = (page_text.skeleton(h) for h in ("<ul><li>a<li>b</ul><p>x</p>", "<ul><li>a</ul><h2>y</h2><p>x</p>"))
     assert page_text.expression(page_text.aligned(one, two)) == "<ul>(<li>#</li>)+</ul>(<h2>#</h2>)?<p>#</p>"
