@@ -5,12 +5,14 @@ Each source gets a target number of words. Its documents are expected to appear
 certain copies, and the fraction is the inclusion probability ``p`` of one more copy.
 Documents are ranked by their random odds ``u / (1 - u)`` divided by the inclusion odds
 ``p / (1 - p)``, and the lowest ranks are taken until the source's remaining words are
-used up, which fixes the size of the sample.
+used up, which fixes the size of the sample. Documents too long for the words that are
+still missing are passed over.
 
 The random number of a document is a hash of its id and text, so reruns agree and a
 document's copies follow from its own row and one small row per source. The rank at which
-a source's words run out is found by two histograms of its ranks and an exact pass over
-what is left in one bin, never by sorting a source in one task.
+the first document does not fit is found by histograms of the source's ranks, never by
+sorting a source in one task; behind it, only the few documents that can still fit are
+gone through in order.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ MOST_COPIES = 2.0
 # A rank is an integer of RANK_BITS bits; a histogram tells BIN_BITS of them apart.
 RANK_BITS = 48
 BIN_BITS = 12
+# Tasks over which documents of one length are dealt.
+LENGTH_PARTS = 64
 
 
 def word_count(text: Column) -> Column:
@@ -61,9 +65,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, total_s
     before = F.sum("top").over(filled) - F.col("top")
     open_weight = F.sum("weight").over(everything) - F.sum("weight").over(filled) + F.col("weight")
     wanted = F.sum("source_size").over(everything) * F.lit(float(total_share))
-    levels = ranked.withColumn("level", (wanted - before) / open_weight)
+    levels = ranked.withColumn("before", before).withColumn("level", (wanted - F.col("before")) / open_weight)
     holds = F.when(F.col("level") * F.col("weight") <= F.col("top"), F.col("level"))
-    levels = levels.withColumn("level", F.min(F.struct(F.when(holds.isNull(), 1).otherwise(0), F.col("top") / F.col("weight"), holds.alias("level"))).over(everything)["level"])
+    levels = levels.withColumn("level", F.min(F.struct(F.when(holds.isNull(), 1).otherwise(0), "before", holds.alias("level"))).over(everything)["level"])
     target = F.coalesce(F.least("top", F.col("level") * F.col("weight")), F.col("top"))
     return levels.select("source", "source_size", target.alias("target"))
 
@@ -84,9 +88,9 @@ def source_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: ``whole`` certain copies, ``inclusion`` in one more, and the ranks taken.
 
     ``rows`` has ``source``, ``size`` and ``draw``. Documents ranked up to ``last_rank``
-    are taken, and so is the one of ``closing_rank``: of all others, it fits the words
-    that are still missing best. Documents of equal rank, such as repeated rows, are
-    taken or left together.
+    are taken, and so are those of ``further_ranks``: in rank order all that still fit,
+    and then the one that fits the words missing at the end best. Documents of equal rank,
+    such as repeated rows, are taken or left together.
     """
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     cuts = targets.withColumn("whole", F.floor(copies)).withColumn("inclusion", copies - F.col("whole"))
@@ -108,14 +112,40 @@ def source_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
         cuts = stored(cuts.withColumn("missing", F.col("missing") - F.coalesce("words", F.lit(0))).drop("bin", "words"), "mix")
         width = 1 << shift
     rest = _with_source(ranked, cuts.select("source", "missing", "low")).where("rank >= low and size < 2 * missing")
-    closing = rest.groupBy("source").agg(F.min_by("rank", F.struct(F.abs(F.col("size") - F.col("missing")), "rank")).alias("closing_rank"))
-    return stored(_with_source(cuts, closing).withColumn("last_rank", F.col("low") - 1).drop("missing", "low"), "mix")
+    rest = stored(rest.groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("missing").alias("missing")), "mix")
+    cuts = _with_source(cuts, _filled(rest)).withColumn("further_ranks", F.coalesce("filled.ranks", F.array().cast("array<bigint>")))
+    cuts = stored(cuts.withColumn("missing", F.coalesce("filled.missing", "missing")).withColumn("last_rank", F.col("low") - 1).drop("low", "filled"), "mix")
+    left = _with_source(rest.drop("missing"), cuts.select("source", "further_ranks", "missing"))
+    left = left.where(~F.array_contains("further_ranks", F.col("rank")) & (F.col("size") < 2 * F.col("missing")))
+    closing = left.groupBy("source").agg(F.min_by("rank", F.struct(F.abs(F.col("size") - F.col("missing")), "rank")).alias("closing_rank"))
+    further = F.concat("further_ranks", F.array_compact(F.array("closing_rank")))
+    return stored(_with_source(cuts, closing).withColumn("further_ranks", further).drop("missing", "closing_rank"), "mix")
+
+
+def _filled(rest: DataFrame) -> DataFrame:
+    """Per source of ``rest``: ``filled``, the ``ranks`` taken when each document that fits is, and the words ``missing`` then.
+
+    Of documents of one length, only the first ``missing / size`` can be taken, so those
+    gone through in order are few, however many a source has.
+    """
+    able = rest.where("size <= missing").withColumn("part", F.pmod(F.xxhash64("rank"), F.lit(LENGTH_PARTS)))
+    for dealt in (["source", "size", "part"], ["source", "size"]):
+        place = F.row_number().over(Window.partitionBy(*dealt).orderBy("rank"))
+        able = able.withColumn("place", place).where("place * size <= missing")
+    found = able.groupBy("source").agg(F.first("missing").alias("missing"), F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("in_order"))
+
+    def take(state: Column, doc: Column) -> Column:
+        after = F.struct((state["missing"] - doc["size"]).alias("missing"), F.concat(state["ranks"], F.array(doc["rank"])).alias("ranks"))
+        return F.when(doc["size"] <= state["missing"], after).otherwise(state)
+
+    start = F.struct(F.col("missing"), F.array().cast("array<bigint>").alias("ranks"))
+    return found.select("source", F.aggregate("in_order", start, take).alias("filled"))
 
 
 def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
     """``rows`` (with ``source`` and ``draw``), their source's figures and ``copies``."""
     rank = _rank(F.col("draw"), F.col("inclusion"))
-    taken = (rank <= F.col("last_rank")) | rank.eqNullSafe(F.col("closing_rank"))
+    taken = (rank <= F.col("last_rank")) | F.array_contains("further_ranks", rank)
     return _with_source(rows, cuts).withColumn("copies", F.col("whole") + F.when((F.col("inclusion") > 0) & taken, 1).otherwise(0))
 
 

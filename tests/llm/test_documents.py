@@ -67,6 +67,16 @@ def test_mix_meets_targets(spark, docs, empty):
     assert mixing.mix(docs).count() == len(DOCS) and mixing.mix(empty).count() == 0 and mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_passes_over_a_document_that_is_too_long(spark):
+    number = F.col("id") % 61
+    text = F.repeat(F.lit("w "), F.when(number == 0, 2000).otherwise(40))
+    skewed = spark.range(61 * 16).select(F.col("id").alias("doc_id"), F.concat(F.lit("s"), F.floor(F.col("id") / 61)).alias("source"), text.alias("text"))
+    rows = mixing.mix(skewed, weights=(1.0,), total_share=0.3).toPandas()
+    rows["taken"], rows["of"] = rows["copies"] * rows["size"], rows["doc_id"] // 61
+    by_source = rows.groupby("of").agg(taken=("taken", "sum"), target=("target", "first"))
+    assert len(by_source) == 16 and (abs(by_source.taken - by_source.target) <= 20).all()
+
+
 def test_contamination_equals_scanning_for_every_window(spark, docs, empty):
     items = spark.createDataFrame([(1, SENTENCE), (1, SENTENCE), (2, "Word"), (3, None), (4, ""), (None, "no ID, here!"), (5, "lorem " * 12)], "item_id bigint, text string")
     found = {(r.id, r.n_words, r.n_hit, tuple(sorted(r["items"]))) for r in decontamination.contamination(docs, items).collect()}
