@@ -173,13 +173,16 @@ def near_duplicates(
 def without_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options: int) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the one of smallest id.
 
-    Rows repeated under that id are reduced to one. Rows with a null id cannot be named
-    as a group's survivor or as its copy and all stay.
+    Rows that repeat its id and text are reduced to one. If different texts share an id,
+    each is judged by its own group. Rows with a null id cannot be named as a group's
+    survivor or as its copy and all stay.
     """
-    groups = near_duplicates(docs, id_col, text_col, **options)
-    survivors = stored(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), "survivors")
-    named = docs.where(F.col(id_col).isNotNull()).join(survivors, id_col, "left_semi").dropDuplicates([id_col])
-    return named.select(*docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    id_ = F.col(id_col)
+    named = docs.withColumn("id_and_text", F.when(id_.isNotNull(), F.struct(id_.alias("id"), F.xxhash64(text_col).alias("text"))))
+    groups = near_duplicates(named, "id_and_text", text_col, **options)
+    survivors = stored(groups.where("id_and_text = component_id").select("id_and_text").distinct(), "survivors")
+    kept = named.join(survivors, "id_and_text", "left_semi").dropDuplicates(["id_and_text"])
+    return kept.select(*docs.columns).unionByName(docs.where(id_.isNull()))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,6 +50,13 @@ def test_near_duplicates_are_the_components_of_all_close_pairs(spark, docs, empt
     assert sorted((r.doc_id for r in kept.collect()), key=str) == [1, 4, 7, 8, None]
 
 
+def test_different_texts_that_share_an_id_both_stay(spark):
+    texts = [SENTENCE, "lorem ipsum dolor sit amet consectetur", "seven green bottles stood on a wall", "no rain fell in the hills that year"]
+    rows = [(3, texts[0]), (5, texts[0]), (5, texts[1]), (9, texts[2]), (9, texts[2]), (9, texts[3])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, kept.collect())) == sorted([(3, texts[0]), (5, texts[1]), (9, texts[2]), (9, texts[3])])
+
+
 def test_mix_meets_targets(spark, docs, empty):
     sizes = spark.createDataFrame([("a", 100), ("b", 1000), (None, 400), ("c", 0)], "source string, size bigint")
     targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
