@@ -233,14 +233,20 @@ def all_spans(text: str | None, field: SkipChainField, base: list[Span] | None =
     return sorted(base + added)
 
 
+def hash_share(size: int, count: int) -> tuple[int, int]:
+    """A range of hashes and how many of them pick about ``size`` of ``count`` rows."""
+    hashes = max(1_000_000, count)
+    return hashes, min(hashes, hashes * size // max(1, count))
+
+
 def training_texts(docs: DataFrame, text_col: str = "text", size: int = TRAINING_DOCUMENTS) -> list[str]:
     """About ``size`` texts, spread by a hash over all that hold a digit.
 
     Texts of more than 100,000 characters are left out of training, which bounds its memory.
     """
     texts = docs.select(F.col(text_col).alias("text")).where(F.col("text").isNotNull() & (F.char_length("text") <= 100_000))
-    share = min(1.0, size / max(1, docs.count()))
-    return [row.text for row in texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)).where(F.col("text").rlike("[0-9@]")).select("text").distinct().collect()]
+    hashes, picked = hash_share(size, docs.count())
+    return [row.text for row in texts.where(F.pmod(F.xxhash64("text"), F.lit(hashes)) < picked).where(F.col("text").rlike("[0-9@]")).select("text").distinct().collect()]
 
 
 def with_personal_data(docs: DataFrame, field: SkipChainField, text_col: str = "text", name: str = "personal_data") -> DataFrame:

@@ -174,6 +174,12 @@ def test_hash_index_is_minimal_and_perfect():
     assert (token_shards.find_slots(levels, keys) == slots).all()
 
 
+def test_training_texts_are_picked_from_any_number_of_documents():
+    for count in (0, 10, 50_000, 3_000_000, 5_000_000_000, 10**13):
+        hashes, picked = personal_data.hash_share(4000, count)
+        assert picked * count / hashes == pytest.approx(min(4000, count), rel=0.01)
+
+
 def test_personal_data_patterns_and_field(spark, docs):
     card, phone = "4465758382889437", "+1 (212) 555-0143"
     texts = [f"some words {x} and more words {i}" for i in range(40) for x in (card, phone, "ann@mail.example.com", "10.1.2.3", "12345", "2021-04-05")]
