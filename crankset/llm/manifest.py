@@ -129,7 +129,7 @@ def build_manifest(leaves: DataFrame) -> Manifest:
     counts = parts.groupBy("group", "part").agg(F.count(F.lit(1)).alias("n"))
     counts = counts.withColumn("earlier", F.sum("n").over(Window.partitionBy("group").orderBy("part")) - F.col("n"))
     counts = stored(counts.withColumn("leaves", F.sum("n").over(Window.partitionBy("group"))).drop("n"), "manifest")
-    trees = counts.groupBy("group").agg(F.first("leaves").alias("leaves"))
+    trees = counts.select("group").distinct()
     trees = stored(trees.withColumn("tree", F.row_number().over(Window.orderBy(F.asc_nulls_first("group"))) - 1), "manifest")
 
     numbered = parts.withColumn("number", F.row_number().over(Window.partitionBy("group", "part").orderBy(*place[1:])) - 1)
