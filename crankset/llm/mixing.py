@@ -11,8 +11,8 @@ still missing are passed over.
 The random number of a document is a hash of its id and text, so reruns agree and a
 document's copies follow from its own row and one small row per source. The rank at which
 the first document does not fit is found by histograms of the source's ranks, never by
-sorting a source in one task; behind it, only the few documents that can still fit are
-gone through in order.
+sorting a source in one task. Behind it the search goes on among the documents that are
+short enough, until hardly any words are missing.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ MOST_COPIES = 2.0
 # A rank is an integer of RANK_BITS bits; a histogram tells BIN_BITS of them apart.
 RANK_BITS = 48
 BIN_BITS = 12
-# Tasks over which documents of one length are dealt.
-LENGTH_PARTS = 64
+# A source is filled when this share of its target is missing, or nothing fits.
+CLOSE = 0.001
 
 
 def word_count(text: Column) -> Column:
@@ -87,66 +87,56 @@ def _rank(draw: Column, inclusion: Column) -> Column:
 def source_cuts(rows: DataFrame, targets: DataFrame) -> DataFrame:
     """Per source: ``whole`` certain copies, ``inclusion`` in one more, and the ranks taken.
 
-    ``rows`` has ``source``, ``size`` and ``draw``. Documents ranked up to ``last_rank``
-    are taken, and so are those of ``further_ranks``: in rank order all that still fit,
-    and then the one that fits the words missing at the end best. Documents of equal rank,
-    such as repeated rows, are taken or left together.
+    ``rows`` has ``source``, ``size`` and ``draw``. Each of the ``stretches`` takes the ranks
+    from ``start`` until before ``stop`` whose documents have at most ``longest`` words; last
+    comes ``closing_rank``, which fits the words missing at the end best. Documents of equal
+    rank, such as repeated rows, are taken or left together.
     """
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     cuts = targets.withColumn("whole", F.floor(copies)).withColumn("inclusion", copies - F.col("whole"))
-    cuts = cuts.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size"))
-    cuts = stored(cuts.withColumn("low", F.lit(0).cast("bigint")), "mix")
+    cuts = cuts.withColumn("missing", F.col("target") - F.col("whole") * F.col("source_size")).withColumn("low", F.lit(0).cast("bigint"))
+    cuts = stored(cuts.withColumn("stretches", F.array().cast("array<struct<start: bigint, stop: bigint, longest: double>>")), "mix")
     ranked = _with_source(rows, cuts.select("source", "inclusion"))
-    ranked = stored(ranked.select("source", "size", _rank(F.col("draw"), F.col("inclusion")).alias("rank")).where("size > 0"), "mix")
-    shifts = [*range(RANK_BITS - BIN_BITS, 0, -BIN_BITS)][:2] + [0]
-    width = 1 << RANK_BITS
-    for shift in shifts:
-        # All ranks below ``low`` fit; find how many further bins of this width do.
-        open_ranks = _with_source(ranked, cuts.select("source", "low")).where((F.col("rank") >= F.col("low")) & (F.col("rank") < F.col("low") + width))
-        bins = open_ranks.groupBy("source", F.shiftright(F.col("rank") - F.col("low"), shift).alias("bin")).agg(F.sum("size").alias("words"))
-        bins = bins.withColumn("through", F.sum("words").over(Window.partitionBy("source").orderBy("bin")))
-        fits = _with_source(bins, cuts.select("source", "missing")).where("through <= missing")
-        fits = fits.groupBy("source").agg(F.max("bin").alias("bin"), F.max("through").alias("words"))
-        cuts = _with_source(cuts, fits)
-        cuts = cuts.withColumn("low", F.col("low") + F.shiftleft(F.coalesce("bin", F.lit(-1)) + 1, shift))
-        cuts = stored(cuts.withColumn("missing", F.col("missing") - F.coalesce("words", F.lit(0))).drop("bin", "words"), "mix")
-        width = 1 << shift
-    rest = _with_source(ranked, cuts.select("source", "missing", "low")).where("rank >= low and size < 2 * missing")
-    rest = stored(rest.groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("missing").alias("missing")), "mix")
-    cuts = _with_source(cuts, _filled(rest)).withColumn("further_ranks", F.coalesce("filled.ranks", F.array().cast("array<bigint>")))
-    cuts = stored(cuts.withColumn("missing", F.coalesce("filled.missing", "missing")).withColumn("last_rank", F.col("low") - 1).drop("low", "filled"), "mix")
-    left = _with_source(rest.drop("missing"), cuts.select("source", "further_ranks", "missing"))
-    left = left.where(~F.array_contains("further_ranks", F.col("rank")) & (F.col("size") < 2 * F.col("missing")))
+    ranked = stored(ranked.select("source", "size", _rank(F.col("draw"), F.col("inclusion")).alias("rank")).where("size > 0 and rank is not null"), "mix")
+    fitting = F.col("missing") > CLOSE * F.col("target")
+    while not _with_source(ranked, cuts.select("source", "target", "missing", "low")).where(fitting & F.expr("rank >= low and size <= missing")).isEmpty():
+        cuts = _next_stretch(ranked, cuts)
+    left = _with_source(ranked, cuts.select("source", "stretches", "missing")).where(F.col("size") < 2 * F.col("missing")).where(~_in_stretches())
+    left = left.groupBy("source", "rank").agg(F.sum("size").alias("size"), F.first("missing").alias("missing")).where(F.col("size") < 2 * F.col("missing"))
     closing = left.groupBy("source").agg(F.min_by("rank", F.struct(F.abs(F.col("size") - F.col("missing")), "rank")).alias("closing_rank"))
-    further = F.concat("further_ranks", F.array_compact(F.array("closing_rank")))
-    return stored(_with_source(cuts, closing).withColumn("further_ranks", further).drop("missing", "closing_rank"), "mix")
-
-
-def _filled(rest: DataFrame) -> DataFrame:
-    """Per source of ``rest``: ``filled``, the ``ranks`` taken when each document that fits is, and the words ``missing`` then.
-
-    Of documents of one length, only the first ``missing / size`` can be taken, so those
-    gone through in order are few, however many a source has.
-    """
-    able = rest.where("size <= missing").withColumn("part", F.pmod(F.xxhash64("rank"), F.lit(LENGTH_PARTS)))
-    for dealt in (["source", "size", "part"], ["source", "size"]):
-        place = F.row_number().over(Window.partitionBy(*dealt).orderBy("rank"))
-        able = able.withColumn("place", place).where("place * size <= missing")
-    found = able.groupBy("source").agg(F.first("missing").alias("missing"), F.sort_array(F.collect_list(F.struct("rank", "size"))).alias("in_order"))
+    return stored(_with_source(cuts, closing).drop("missing", "low"), "mix")
+
+
+def _next_stretch(ranked: DataFrame, cuts: DataFrame) -> DataFrame:
+    """``cuts`` with one more stretch per source: from ``low`` to the first document that does
+    not fit, among those that are not too long for the words ``missing``."""
+    cuts = cuts.withColumn("start", F.col("low")).withColumn("longest", F.col("missing"))
+    for shift in range(RANK_BITS - BIN_BITS, -1, -BIN_BITS):
+        # Everything below ``low`` is settled, and the document sought is in the next 2^(shift + BIN_BITS) ranks.
+        place = F.shiftright(F.col("rank") - F.col("low"), shift)
+        here = _with_source(ranked, cuts.select("source", "low", "longest")).where((F.col("size") <= F.col("longest")) & (place >= 0) & (place < 1 << BIN_BITS))
+        bins = here.groupBy("source", place.alias("bin")).agg(F.sum("size").alias("words"))
+        bins = bins.withColumn("through", F.sum("words").over(Window.partitionBy("source").orderBy("bin")))
+        fits = F.col("through") <= F.col("missing")
+        found = _with_source(bins, cuts.select("source", "missing")).groupBy("source").agg(F.min(F.when(~fits, F.col("bin"))).alias("bin"), F.max(F.when(fits, F.col("through"))).alias("words"))
+        cuts = _with_source(cuts, found).withColumn("missing", F.col("missing") - F.coalesce("words", F.lit(0)))
+        # Where all documents fit, nothing is left above.
+        low = F.coalesce(F.col("low") + F.shiftleft("bin", shift), F.lit(1 << RANK_BITS))
+        cuts = stored(cuts.withColumn("low", low).drop("bin", "words"), "mix")
+    stretch = F.struct("start", F.col("low").alias("stop"), "longest")
+    return cuts.withColumn("stretches", F.concat("stretches", F.array(stretch))).withColumn("low", F.col("low") + 1).drop("start", "longest")
 
-    def take(state: Column, doc: Column) -> Column:
-        after = F.struct((state["missing"] - doc["size"]).alias("missing"), F.concat(state["ranks"], F.array(doc["rank"])).alias("ranks"))
-        return F.when(doc["size"] <= state["missing"], after).otherwise(state)
 
-    start = F.struct(F.col("missing"), F.array().cast("array<bigint>").alias("ranks"))
-    return found.select("source", F.aggregate("in_order", start, take).alias("filled"))
+def _in_stretches() -> Column:
+    rank, size = F.col("rank"), F.col("size")
+    return F.exists("stretches", lambda s: (rank >= s["start"]) & (rank < s["stop"]) & (size <= s["longest"]))
 
 
 def _with_copies(rows: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``rows`` (with ``source`` and ``draw``), their source's figures and ``copies``."""
-    rank = _rank(F.col("draw"), F.col("inclusion"))
-    taken = (rank <= F.col("last_rank")) | F.array_contains("further_ranks", rank)
-    return _with_source(rows, cuts).withColumn("copies", F.col("whole") + F.when((F.col("inclusion") > 0) & taken, 1).otherwise(0))
+    """``rows`` (with ``source``, ``size`` and ``draw``), their source's figures and ``copies``."""
+    ranked = _with_source(rows, cuts).withColumn("rank", _rank(F.col("draw"), F.col("inclusion")))
+    taken = F.coalesce(_in_stretches() | F.col("rank").eqNullSafe(F.col("closing_rank")), F.lit(False)) & F.col("rank").isNotNull()
+    return ranked.withColumn("copies", F.col("whole") + F.when(taken, 1).otherwise(0))
 
 
 def mix(
@@ -174,10 +164,10 @@ def mixed_documents(
     A document's copies follow from its own columns and its source's row, so the texts
     are not shuffled.
     """
-    source, draw = F.col(source_col).alias("source"), _draw(F.col(id_col), F.col(text_col), seed).alias("draw")
-    rows = stored(docs.select(source, word_count(F.col(text_col)).alias("size"), draw), "mix")
+    own = [F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size"), _draw(F.col(id_col), F.col(text_col), seed).alias("draw")]
+    rows = stored(docs.select(*own), "mix")
     cuts = source_cuts(rows, source_targets(rows, **shares))
-    whole_rows = docs.select(F.struct(*docs.columns).alias("row"), source, draw)
+    whole_rows = docs.select(F.struct(*docs.columns).alias("row"), *own)
     repeated = _with_copies(whole_rows, cuts).withColumn("copy", F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int"))))
     return repeated.select("row.*")
 

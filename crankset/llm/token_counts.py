@@ -122,7 +122,7 @@ def with_token_count(docs: DataFrame, text_col: str, name: str, model_path: str)
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = _counter(model_path)
         for texts in batches:
-            yield pa.array(np.concatenate([np.empty(0, dtype=np.int64), *map(counter.count_all, portions(texts.to_pylist()))]))
+            yield pa.array(np.concatenate([np.empty(0, dtype=np.int64), *map(counter.count_all, portions(texts))]))
 
     return docs.withColumn(name, count(F.col(text_col)))
 

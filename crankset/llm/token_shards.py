@@ -24,6 +24,7 @@ from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,10 +39,8 @@ END_ID = 0
 SHARD_IDS = 1 << 20
 # Characters of a text that decide, among documents of one key, which task encodes it.
 SPREAD_CHARS = 64
-# Encoded words a worker keeps; when there are more, it starts afresh.
-CACHE_ENTRIES = 200_000
-# Characters encoded at a time; the memory of a worker grows with them.
-PORTION_CHARS = 1 << 22
+# Bytes of text encoded at a time; the memory of a worker grows with them.
+PORTION_BYTES = 1 << 22
 SHARD_SCHEMA = (
     "shard bigint, first_key bigint, last_key bigint, n_ids bigint, keys array<bigint>, starts binary, "
     "payload binary, levels array<binary>, fingerprints binary, places binary"
@@ -57,77 +56,83 @@ NULL_KEY = np.uint64(0x9E3779B97F4A7C15)
 # ---------------------------------------------------------------- encoding
 
 
-class WordEncoder(dict):
-    """Token ids by word, as bytes, filled by the tokenizer as words are asked for.
+class TextEncoder:
+    """Token ids of many texts as bytes, each different word encoded once.
 
     A byte-level tokenizer splits a text by a pattern before it merges anything. The
-    pattern always splits before a single space, around a single line end, and between
-    letters and plain punctuation, so the ids of the words in turn are those of the text.
-    Texts with other white space, control characters or special tokens go to the
+    pattern always splits before a single space and around a single line end, so the ids of
+    the words in turn are those of the text, and words from many texts can be encoded as
+    one. Texts with other white space, control characters or special tokens go to the
     tokenizer whole.
     """
 
-    WORD = re.compile("[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+    # Words that are encoded as one text, and words whose ids a worker keeps.
+    JOINED = 20_000
+    KEPT = 1_000_000
 
     def __init__(self, tokenizer_path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.merge = self.tokenizer.model.tokenize
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
         self.special = re.compile("|".join(map(re.escape, added)) or "(?!)")
-        # The tokenizer's model spells a byte as one printable character.
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        others = [b for b in range(256) if b not in set(printable)]
-        self.spelled = {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
-        self.marks = {mark: self.whole(mark) for mark in ".,;:!?"}
-        self.line_end = self.whole("\n")
+        # The tokenizer spells a space as Ġ and a line end as Ċ.
+        self.begins_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.begins_word[[i for token, i in vocabulary.items() if token[0] == "\u0120" or token == "\u010a"]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_list(pa.uint32()))
 
     def whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def merged(self, word: str) -> bytes:
-        """The ids of a run of letters, with the space before it if there is one."""
-        return array("I", [t.id for t in self.merge(word.encode().decode("latin-1").translate(self.spelled))]).tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        """``word`` follows a space, or a line end if that is its first character, or
-        begins the text if that is a carriage return."""
-        first = word[:1]
-        body = word[1:] if first in ("\r", "\n") else " " + word
-        if self.WORD.fullmatch(word, first in ("\r", "\n")):
-            ids = self.merged(body)
-        elif word[-1:] in self.marks and self.WORD.fullmatch(word, first in ("\r", "\n"), len(word) - 1):
-            ids = self[word[:-1]] + self.marks[word[-1]]
-            first = ""
-        else:
-            ids = self.whole(body)
-        self[word] = ids = self.line_end + ids if first == "\n" else ids
-        return ids
+    def word_ids(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of each word. It follows a space, or a line end if that is its first
+        character, or begins a text if that is a carriage return."""
+        # A text's first word is encoded behind a line end, whose id is then dropped.
+        spelled = [w if w[:1] == "\n" else "\n" + w[1:] if w[:1] == "\r" else " " + w for w in words]
+        joined = ["".join(spelled[i : i + self.JOINED]) for i in range(0, len(spelled), self.JOINED)]
+        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        starts = np.flatnonzero(self.begins_word[ids])
+        if len(starts) != len(words):
+            raise ValueError("this tokenizer does not split texts before every space and around line ends")
+        dropped = np.array([w[:1] == "\r" for w in words], dtype=bool)
+        lengths = np.diff(np.append(starts, len(ids))) - dropped
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        return pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.delete(ids, starts[dropped])))
+
+    def ids_of(self, words: list[str]) -> pa.LargeListArray:
+        """The ids of different words, most of which are known from earlier texts."""
+        asked = pa.array(words, pa.large_string())
+        new = asked.filter(pc.invert(pc.is_in(asked, value_set=self.known)))
+        if len(new):
+            if len(self.known) + len(new) > self.KEPT:
+                self._forget()
+                new = asked
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids = pa.concat_arrays([self.ids, self.word_ids(new.to_pylist())])
+        return self.ids.take(pc.index_in(asked, value_set=self.known))
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
-        if len(self) > CACHE_ENTRIES:
-            self.clear()
-        easy = [i for i, t in enumerate(texts) if plain(t) and not self.special.search(t)]
+        easy = [i for i, t in enumerate(texts) if plain(t) and "\n " not in t and t[-1] not in " \n" and not self.special.search(t)]
         found: list[bytes | None] = [None] * len(texts)
         if easy:
             words = numbered_words([texts[i] for i in easy])
-            each = list(map(self.__getitem__, words.distinct))
-            ends = np.cumsum([0, *map(len, each)]) // 4
-            ids = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(each), dtype=np.uint32)))
-            dealt = ids.take(pa.array(words.numbers))
+            dealt = self.ids_of(words.distinct).take(pa.array(words.numbers))
             text_ends = 4 * np.asarray(dealt.offsets)[words.starts]
-            payload = dealt.flatten().to_numpy().tobytes()
+            payload = memoryview(dealt.flatten().to_numpy()).cast("B")
             for i, start, end in zip(easy, text_ends.tolist(), text_ends[1:].tolist(), strict=False):
-                found[i] = payload[start:end]
+                found[i] = bytes(payload[start:end])
         return [self.whole(t) if ids is None and t else ids or b"" for t, ids in zip(texts, found, strict=True)]
 
 
 @cache
-def _encoder(tokenizer_path: str) -> WordEncoder:
-    return WordEncoder(tokenizer_path)
+def _encoder(tokenizer_path: str) -> TextEncoder:
+    return TextEncoder(tokenizer_path)
 
 
 # ---------------------------------------------------------------- minimal perfect hash
@@ -212,7 +217,7 @@ def write_shards(
         encoder, keys, parts, size = _encoder(tokenizer_path), [], [], 0
         shard = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for key, ids in zip(batch["key"].to_pylist(), chain.from_iterable(map(encoder.encode_all, portions(batch["text"].to_pylist(), PORTION_CHARS))), strict=True):
+            for key, ids in zip(batch["key"].to_pylist(), chain.from_iterable(map(encoder.encode_all, portions(batch["text"], PORTION_BYTES))), strict=True):
                 keys.append(key)
                 parts.append(ids + end)
                 size += len(parts[-1]) // 4

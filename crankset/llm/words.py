@@ -37,15 +37,11 @@ def numbered_words(texts: list[str]) -> NumberedWords:
     return NumberedWords(words.dictionary.to_pylist(), words.indices.to_numpy(), np.asarray(cut.offsets, dtype=np.int64))
 
 
-def portions(texts: list[str | None], chars: int = 1 << 23) -> Iterator[list[str | None]]:
-    """``texts`` in order, in lists of about ``chars`` characters, which bounds the memory
-    that their words take; a longer text is a list of its own."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text)
-        size += len(text or "")
-        if size >= chars:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+def portions(texts: pa.Array, size: int = 1 << 23) -> Iterator[list[str | None]]:
+    """``texts`` in order, in lists of about ``size`` bytes, which bounds the memory that
+    their words take; a longer text ends its list."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=0)) + 1
+    for start, end in zip([0, *cuts], [*cuts, len(texts)], strict=True):
+        if end > start:
+            yield texts.slice(start, end - start).to_pylist()

@@ -84,6 +84,13 @@ def test_mix_passes_over_a_document_that_is_too_long(spark):
     assert len(by_source) == 16 and (abs(by_source.taken - by_source.target) <= 20).all()
 
 
+def test_mix_with_a_few_very_long_documents(spark):
+    text = F.repeat(F.lit("w "), F.when(F.col("id") % 8000 == 7, 200_000).otherwise(20 + F.col("id") % 30).cast("int"))
+    rows = mixing.mix(spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), text.alias("text")), weights=(1.0,), total_share=0.4)
+    taken, target = rows.agg(F.sum(F.col("copies") * F.col("size")), F.first("target")).first()
+    assert abs(taken - target) <= 20
+
+
 def test_contamination_equals_scanning_for_every_window(spark, docs, empty):
     items = spark.createDataFrame([(1, SENTENCE), (1, SENTENCE), (2, "Word"), (3, None), (4, ""), (None, "no ID, here!"), (5, "lorem " * 12)], "item_id bigint, text string")
     found = {(r.id, r.n_words, r.n_hit, tuple(sorted(r["items"]))) for r in decontamination.contamination(docs, items).collect()}
@@ -162,7 +169,7 @@ def test_documents_of_one_key_are_encoded_by_several_tasks(spark, out_dir):
         spark.conf.set(coalesce, before)
     assert spark.read.parquet(out_dir).count() > 1
     found = sorted(token_shards.read_documents(spark, out_dir).collect(), key=lambda r: r.start)
-    encoder = token_shards.WordEncoder(path)
+    encoder = token_shards.TextEncoder(path)
     end = np.array([token_shards.END_ID], dtype="<u4").tobytes()
     assert [bytes(r.ids) for r in found] == [encoder.whole(f"text {i}") + end for i in sorted(range(400), key=str)]
 
