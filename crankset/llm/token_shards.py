@@ -94,8 +94,9 @@ class TextEncoder:
         character, or begins a text if that is a carriage return."""
         # A text's first word is encoded behind a line end, whose id is then dropped.
         spelled = [w if w[:1] == "\n" else "\n" + w[1:] if w[:1] == "\r" else " " + w for w in words]
-        joined = ["".join(spelled[i : i + self.JOINED]) for i in range(0, len(spelled), self.JOINED)]
-        ids = np.concatenate([np.array(e.ids, dtype=np.uint32) for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        joined = ("".join(spelled[i : i + self.JOINED]) for i in range(0, len(spelled), self.JOINED))
+        # One at a time, as the tokenizer's own results are far larger than the ids.
+        ids = np.concatenate([np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype=np.uint32) for text in joined])
         starts = np.flatnonzero(self.begins_word[ids])
         if len(starts) != len(words):
             raise ValueError("this tokenizer does not split texts before every space and around line ends")
