@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from crankset.operators import quality
 from crankset.operators.cleaning import clean_tables, report_tables
 from crankset.operators.dedup import dedup_products, survivor_rule_impact
-from crankset.plans import checks, publish, reports, sales, segments
+from crankset.plans import checks, customer_timing, forecast, publish, reports, sales, segments, sequences
 from crankset.plans import reference_sql as sqlref
-from crankset.session import new_output_dir, stored
+from crankset.session import feed_dir, new_output_dir, stored
 from crankset.sources.catalogue_csv import LINE_PATTERN, load_feed, quarantine_summary
-from crankset.sources.tables import RetailTables, read_feed, read_raw, stream_feed
+from crankset.sources.tables import RetailTables, read_feed, read_raw, stream_feed, stream_table
 from crankset.streaming.catalogue_history import follow_catalogue
+from crankset.streaming.order_admission import admit_orders
 
 # ---------------------------------------------------------------- standard parameters
 
@@ -41,6 +42,8 @@ CAR_OWNERS = {"year": 2017}
 TOP_PRODUCTS = {"line": "Road", "top_n_products": 5}
 TOP_PRODUCT_BUYERS = {"industry": "IT", "line": "Road", "top_n_products": 5, "k": 2}
 HIGH_VALUE = {"min_orders": 10, "min_revenue": Decimal("50000.00"), "industries": ("IT", "Health")}
+FORECAST = {"start": dt.date(2017, 12, 1), "days": 31}
+SEQUENCES = {"min_share": 0.2}
 
 # The twelve report variants with their parameters, as run on published clean tables.
 STANDARD_REPORTS = {
@@ -275,11 +278,24 @@ def customer_recency_frequency_job(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def catalogue_change_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the catalogue exports as a stream and return every product's successive versions."""
-    out_dir = new_output_dir(spark, "catalogue_change_history")
+    """Read the catalogue exports as a stream and return every product's successive versions.
+
+    A run for the same folder goes on where the last one ended, or stopped.
+    """
+    out_dir = feed_dir(spark, "catalogue_change_history", data_dir)
     return follow_catalogue(spark, stream_feed(spark, data_dir), f"{out_dir}/lines", f"{out_dir}/progress")
 
 
+def admit_streamed_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read customers, orders and lines as streams; return which orders are admitted and what the others lack.
+
+    A run for the same folder goes on where the last one ended, or stopped.
+    """
+    out_dir = feed_dir(spark, "admit_streamed_orders", data_dir)
+    streams = (stream_table(spark, data_dir, name) for name in ("shopper", "shop_order", "order_items"))
+    return admit_orders(*streams, f"{out_dir}/tables", f"{out_dir}/progress").status()
+
+
 def publish_sales_mart_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one wide table of clean order lines; return its rows."""
     return sales.publish_sales_mart(spark, _clean(spark, data_dir), new_output_dir(spark, "publish_sales_mart"))
@@ -304,6 +320,40 @@ def predict_high_value_customers_job(spark: SparkSession, data_dir: str) -> Data
     return segments.predict_high_value_customers(read_raw(spark, data_dir).customers, _customer_activity(spark, data_dir))
 
 
+# ---------------------------------------------------------------- timing, sequences and forecasts
+
+
+def products_under_several_ids_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products entered in the catalogue under several ids."""
+    return quality.products_under_several_ids(read_raw(spark, data_dir).products)
+
+
+def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    orders = _clean(spark, data_dir).orders
+    return stored(orders.select("order_id", "customer_id", "order_date"), "clean_orders")
+
+
+def time_to_next_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of customers who order again within so many days."""
+    return customer_timing.time_to_next_order(_clean_orders(spark, data_dir))
+
+
+def active_customers_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different customers per period of whole months, from one small stored summary per day."""
+    out_dir = new_output_dir(spark, "active_customers_by_period")
+    return customer_timing.active_customers_by_period(spark, _clean(spark, data_dir).orders, out_dir)
+
+
+def purchase_sequences_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product lines that a fifth of the buyers bought one after another."""
+    return sequences.purchase_sequences(sequences.lines_by_day(clean_tables(read_raw(spark, data_dir))), **SEQUENCES)
+
+
+def forecast_daily_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders to expect per state and day in December 2017, from those before."""
+    return forecast.forecast_daily_orders(_clean_orders(spark, data_dir), read_raw(spark, data_dir).customers, **FORECAST)
+
+
 # Every job by name, for the command line.
 JOBS = {
     "csv_typed_load": csv_typed_load_job,
@@ -347,6 +397,12 @@ JOBS = {
     "products_bought_together": products_bought_together_job,
     "customer_rfm_scores": customer_rfm_scores_job,
     "predict_high_value_customers": predict_high_value_customers_job,
+    "admit_streamed_orders": admit_streamed_orders_job,
+    "products_under_several_ids": products_under_several_ids_job,
+    "time_to_next_order": time_to_next_order_job,
+    "active_customers_by_period": active_customers_by_period_job,
+    "purchase_sequences": purchase_sequences_job,
+    "forecast_daily_orders": forecast_daily_orders_job,
 }
 
 
@@ -419,6 +475,10 @@ def reference_sql() -> dict[str, str]:
             "publish_sales_mart": r.render("plans/publish_sales_mart.sql"),
             "products_bought_together": r.render("plans/products_bought_together.sql"),
             "customer_rfm_scores": r.customer_rfm_scores_sql(),
+            "admit_streamed_orders": r.render("streaming/admit_streamed_orders.sql"),
+            "products_under_several_ids": r.products_under_several_ids_sql(quality.BLANKS),
+            "time_to_next_order": r.render("plans/time_to_next_order.sql"),
+            "purchase_sequences": r.render("plans/purchase_sequences.sql", **SEQUENCES),
             "catalogue_change_history": r.catalogue_change_history_sql(LINE_PATTERN),
         }
     )

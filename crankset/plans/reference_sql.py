@@ -88,6 +88,10 @@ def high_value_customers_sql(industries, min_orders: int, min_revenue: Decimal)
     )
 
 
+def products_under_several_ids_sql(blanks: str) -> str:
+    return render("operators/products_under_several_ids.sql", blanks=" || ".join(f"chr({ord(c)})" for c in blanks))
+
+
 def quality_checks_report_sql() -> str:
     def body(name: str) -> str:
         return "\n".join(

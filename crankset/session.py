@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -64,6 +65,14 @@ def new_output_dir(spark: SparkSession, job_name: str) -> str:
     return f"{shared_dir(spark)}/{job_name}/run-{uuid.uuid4().hex}"
 
 
+def feed_dir(spark: SparkSession, job_name: str, source: str) -> str:
+    """The folder of ``job_name`` for one ``source`` under ``shared_dir``, the same on every run.
+
+    Streaming jobs keep their progress there, so a run goes on where the last one stopped.
+    """
+    return f"{shared_dir(spark)}/{job_name}/feed-{hashlib.sha256(source.encode()).hexdigest()[:16]}"
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from crankset import schemas
 
@@ -54,7 +55,16 @@ def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.PRODUCT_FEED).parquet(table_path(data_dir, "product_feed"))
 
 
+def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
+    # A stream can read a table of one file only by a pattern, hence the braces.
+    return spark.readStream.schema(schema).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def stream_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same lines as a stream. A stream can read a table of one file only by a pattern,
-    hence the braces."""
-    return spark.readStream.schema(schemas.PRODUCT_FEED).parquet(table_path(data_dir, "{product_feed}"))
+    """The same lines as a stream."""
+    return _stream(spark, data_dir, "product_feed", schemas.PRODUCT_FEED)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One raw table as a stream."""
+    return _stream(spark, data_dir, name, schemas.RAW_SCHEMAS[name])
