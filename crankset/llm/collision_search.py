@@ -19,11 +19,11 @@ from math import comb, erf, sqrt
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read, stored
-from crankset.llm.vectors import search_shards, usable_vectors
+from crankset.llm.vectors import ranked, search_shards, usable_vectors
 
 TOP_K = 20
 QUERY_EVERY = 20
@@ -121,9 +121,7 @@ def nearest(candidates: DataFrame, queries: DataFrame, k: int = TOP_K, shard_row
         columns = {"query_id": np.repeat(ids, [len(f[0]) for f in found])}
         return pd.DataFrame(columns | {"id": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found])})
 
-    found = search_shards(candidates, queries, CollisionIndex, search, shard_rows, "query_id bigint, id bigint, score double")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return ranked(search_shards(candidates, queries, CollisionIndex, search, shard_rows, "query_id bigint, id bigint, score double"), k)
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

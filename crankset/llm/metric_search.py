@@ -4,32 +4,34 @@ An inner product is turned into a distance by one more coordinate: with ``m`` th
 norm, every vector ``x`` gets ``sqrt(m^2 - |x|^2)`` and every query 0. Then the squared
 distance is ``|q|^2 + m^2 - 2 q.x``, so the nearest vectors have the largest products.
 
-Vectors are dealt into shards by hash and queries into blocks; each pair of them is one
-task of bounded size. A task builds the shard's M-tree -- pages of vectors around a
-routing vector, with the distance of each vector to it and the radius that covers the
-page -- and searches it best first for each query: pages in the order of their least
-possible distance, until that exceeds the k-th best found. Within a page, the triangle
-inequality on the stored distances rules out vectors before their product is computed.
+Vectors are dealt into shards, and a shard's task builds one M-tree: pages of vectors around
+a routing vector, under nodes that know for each child its routing vector, its distance to
+the node's own and the radius that covers everything below. Queries stream through and are
+searched best first: the node or page with the least possible distance comes next, until
+that exceeds the k-th best found. The triangle inequality on the stored distances rules out
+children and vectors before anything is computed for them.
 """
 
 from __future__ import annotations
 
+import heapq
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read, stored
+from crankset.llm.vectors import ranked, search_shards, usable_vectors
 
 TOP_K = 20
 SCALE = 64
 QUERY_EVERY = 20
-# Vectors of a shard, queries of a block, and vectors of a page of the tree.
-SHARD_ROWS = 1 << 15
-BLOCK_QUERIES = 1 << 12
+# Vectors of a shard and of a page of its tree; a node has up to 2^FAN_BITS children.
+SHARD_ROWS = 1 << 16
 PAGE_ROWS = 128
+FAN_BITS = 4
 # Distances carry rounding errors; bounds are loosened by this share of the largest norm.
 SLACK = 1e-6
 
@@ -44,57 +46,70 @@ class Page:
     to_parent: np.ndarray
 
 
+@dataclass(frozen=True)
+class Node:
+    """Children with their routing vectors, covering radii and distances to this node's own routing vector."""
+
+    routing: np.ndarray
+    radii: np.ndarray
+    to_parent: np.ndarray
+    children: list[Node | Page]
+
+
+def _away(rows: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    return np.sqrt(((rows - centre) ** 2).sum(axis=1))
+
+
 class MTree:
-    """Two levels of an M-tree: routing vectors with covering radii over pages of vectors."""
+    """An M-tree over one shard's vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, page_rows: int = PAGE_ROWS) -> None:
         norms = (vectors**2).sum(axis=1)
         self.top = norms.max()
-        lifted = np.column_stack([vectors, np.sqrt(self.top - norms)])
-        self.pages: list[Page] = []
-        routing = []
-        waiting = [np.arange(len(ids))]
-        while waiting:
-            rows = waiting.pop()
-            middle = lifted[rows].mean(axis=0)
-            if len(rows) <= page_rows:
-                away = np.sqrt(((lifted[rows] - middle) ** 2).sum(axis=1))
-                order = np.argsort(away, kind="stable")
-                self.pages.append(Page(rows[order], ids[rows[order]], vectors[rows[order]], away[order]))
-                routing.append(middle)
-                continue
-            # Split towards two vectors far apart; halves keep the tree balanced under repeats.
-            one = lifted[rows[((lifted[rows] - middle) ** 2).sum(axis=1).argmax()]]
-            other = lifted[rows[((lifted[rows] - one) ** 2).sum(axis=1).argmax()]]
-            side = lifted[rows] @ (one - other)
-            half = np.argpartition(side, len(rows) // 2)
-            waiting += [rows[half[: len(rows) // 2]], rows[half[len(rows) // 2 :]]]
-        self.routing = np.array(routing)
-        self.radii = np.array([page.to_parent[-1] for page in self.pages])
+        self.ids, self.vectors, self.page_rows = ids, vectors, page_rows
+        self.lifted = np.column_stack([vectors, np.sqrt(self.top - norms)])
         self.slack = SLACK * max(1.0, float(np.sqrt(self.top)))
+        self.centre = self.lifted.mean(axis=0)
+        self.root = self._built(np.arange(len(ids)), self.centre)
+
+    def _halves(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Rows split towards two vectors far apart; equal halves keep the tree balanced under repeats."""
+        one = self.lifted[rows[_away(self.lifted[rows], self.lifted[rows].mean(axis=0)).argmax()]]
+        other = self.lifted[rows[_away(self.lifted[rows], one).argmax()]]
+        order = np.argpartition(self.lifted[rows] @ (one - other), len(rows) // 2)
+        return [rows[order[: len(rows) // 2]], rows[order[len(rows) // 2 :]]]
+
+    def _built(self, rows: np.ndarray, centre: np.ndarray) -> Node | Page:
+        if len(rows) <= self.page_rows:
+            away = _away(self.lifted[rows], centre)
+            order = np.argsort(away, kind="stable")
+            return Page(rows[order], self.ids[rows[order]], self.vectors[rows[order]], away[order])
+        parts = [rows]
+        for _ in range(FAN_BITS):
+            parts = [half for part in parts for half in (self._halves(part) if len(part) > self.page_rows else [part])]
+        routing = np.array([self.lifted[part].mean(axis=0) for part in parts])
+        radii = np.array([_away(self.lifted[part], middle).max() for part, middle in zip(parts, routing, strict=True)])
+        return Node(routing, radii, _away(routing, centre), [self._built(*child) for child in zip(parts, routing, strict=True)])
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and products of the ``k`` best vectors, ties to smaller ids, without ``query_id``."""
-        base = float(query @ query + self.top)
-        to_pages = np.sqrt(((self.routing[:, :-1] - query) ** 2).sum(axis=1) + self.routing[:, -1] ** 2)
-        least = np.maximum(0, to_pages - self.radii)
+        base, lifted = float(query @ query + self.top), np.append(query, 0.0)
         ids, scores, limit = np.empty(0, dtype=np.int64), np.empty(0), np.inf
-        for p in np.argsort(least, kind="stable"):
-            if least[p] > limit:
-                break
-            page = self.pages[p]
-            if limit < np.inf:
-                low, high = np.searchsorted(page.to_parent, [to_pages[p] - limit, to_pages[p] + limit], side="left")
-                high = min(len(page.ids), high + 1)
-            else:
-                low, high = 0, len(page.ids)
-            if low >= high:
+        # Waiting nodes by their least possible distance, with the distance to their routing vector.
+        waiting, number = [(0.0, 0, float(np.linalg.norm(lifted - self.centre)), self.root)], 0
+        while waiting and waiting[0][0] <= limit:
+            _, _, away, node = heapq.heappop(waiting)
+            if isinstance(node, Node):
+                near = np.flatnonzero(np.abs(away - node.to_parent) - node.radii <= limit)
+                to_children = _away(node.routing[near], lifted)
+                least = np.maximum(0.0, to_children - node.radii[near])
+                for i in np.flatnonzero(least <= limit):
+                    number += 1
+                    heapq.heappush(waiting, (float(least[i]), number, float(to_children[i]), node.children[near[i]]))
                 continue
-            found, products = page.ids[low:high], page.vectors[low:high] @ query
-            if len(scores) >= k:
-                keep = products >= scores[-1]
-                found, products = found[keep], products[keep]
-            keep = found != query_id
+            low, high = np.searchsorted(node.to_parent, [away - limit, away + limit])
+            found, products = node.ids[low : high + 1], node.vectors[low : high + 1] @ query
+            keep = (found != query_id) & (products >= scores[-1] if len(scores) == k else True)
             ids, scores = np.concatenate([ids, found[keep]]), np.concatenate([scores, products[keep]])
             best = np.lexsort([ids, -scores])[:k]
             ids, scores = ids[best], scores[best]
@@ -103,7 +118,7 @@ class MTree:
         return ids, scores
 
 
-def top_k(candidates: DataFrame, queries: DataFrame, k: int = TOP_K, shard_rows: int = SHARD_ROWS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+def top_k(candidates: DataFrame, queries: DataFrame, k: int = TOP_K, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Each query's ``k`` candidates of the highest inner product, ties to the smaller id.
 
     Both tables have ``id`` (bigint) and ``vector`` (array of whole numbers, all of one
@@ -113,42 +128,23 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = TOP_K, shard_rows:
     and an empty table gives an empty result. Products must stay below 2^53.
     """
     known = "id is not null and vector is not null"
-    candidates = stored(candidates.select("id", "vector").where(known).distinct(), "vectors")
-    queries = stored(queries.select("id", "vector").where(known).distinct(), "vectors")
-    shards, blocks = max(1, -(-candidates.count() // shard_rows)), max(1, -(-queries.count() // block_queries))
-
-    def part(n: int) -> Column:
-        return F.pmod(F.xxhash64("id", "vector"), F.lit(n)).cast("int")
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    candidates, queries = (stored(rows.select("id", "vector").where(known).distinct(), "vectors") for rows in (candidates, queries))
 
-    def search(rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(rows) and len(asked):
-            tree = MTree(rows["id"].to_numpy(), np.stack(rows["vector"].to_numpy()).astype(float))
-            for query_id, query in zip(asked["id"], asked["vector"], strict=True):
-                ids, scores = tree.search(query_id, np.asarray(query, dtype=float), k)
-                found.append(pd.DataFrame({"query_id": query_id, "id": ids, "score": scores.astype(np.int64)}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
+    def search(tree: MTree, ids: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+        found = [tree.search(i, v, k) for i, v in zip(ids, vectors, strict=True)]
+        columns = {"query_id": np.repeat(ids, [len(f[0]) for f in found])}
+        return pd.DataFrame(columns | {"id": np.concatenate([f[0] for f in found]), "score": np.concatenate([f[1] for f in found]).astype(np.int64)})
 
-    stored_rows = candidates.select("id", "vector", part(shards).alias("shard"), every(blocks).alias("block"))
-    asked_rows = queries.select("id", "vector", part(blocks).alias("block"), every(shards).alias("shard"))
-    pairs = stored_rows.groupBy("shard", "block").cogroup(asked_rows.groupBy("shard", "block"))
-    found = pairs.applyInPandas(search, "query_id bigint, id bigint, score bigint")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")
+    return ranked(search_shards(candidates, queries, MTree, search, shard_rows, "query_id bigint, id bigint, score bigint"), k)
 
 
 def whole_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
     """``id`` and ``vector``, its components times ``scale`` rounded down.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null or hold a null or non-finite component are left out; where
+    lengths differ, shorter ones end in zeros.
     """
-    x = F.transform(vector_col, lambda v: v.cast("double"))
-    usable = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))))
-    scaled = F.transform(x, lambda v: F.floor(v * scale))
-    return rows.where(F.col(vector_col).isNotNull() & F.coalesce(usable, F.lit(False))).select(F.col(id_col).alias("id"), scaled.alias("vector"))
+    return usable_vectors(rows, id_col, vector_col).select("id", F.transform("vector", lambda v: F.floor(v * scale)).alias("vector"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

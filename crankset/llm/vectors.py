@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import stored
@@ -39,8 +39,8 @@ def search_shards(
 ) -> DataFrame:
     """The rows that ``search(index, query_ids, query_vectors)`` finds in every shard of the candidates.
 
-    Candidates are dealt into shards of about ``shard_rows`` by hash, fewer where that
-    leaves cores without a shard. A task gets a shard's candidates first and builds its
+    Candidates are dealt into shards of about ``shard_rows`` by hash, smaller where that
+    would leave cores without one. A task gets a shard's candidates first and builds its
     index once; the queries follow as a stream, so a task's memory depends on the shard
     alone. Both tables have ``id`` and ``vector``.
     """
@@ -66,3 +66,9 @@ def search_shards(
                     yield search(index, rows["id"].to_numpy(), stacked(rows["vector"]))
 
     return dealt.unionByName(every).repartition(shards, "shard").sortWithinPartitions("shard", "asked").mapInPandas(answer, schema)
+
+
+def ranked(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best rows per ``query_id`` by ``score``, ties to the smaller ``id``, with their ``rank``."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -73,10 +73,16 @@ def test_top_k_equals_all_products(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(3, x[3].tolist()), (900, None), (901, [0.5, float("nan"), 0.0, 0.0, 0.0, 0.0])]
     raw = spark.createDataFrame([(i, None if v is None else [float(c) / 64 for c in v]) for i, v in rows], "vec_id bigint, embedding array<double>")
     vectors = metric_search.whole_vectors(raw, "vec_id", "embedding")
-    found = metric_search.top_k(vectors, vectors.where("id % 20 = 0"), k=20, shard_rows=150, block_queries=10).toPandas()
+    found = metric_search.top_k(vectors, vectors.where("id % 20 = 0"), k=20, shard_rows=150).toPandas()
     for query, rows in found.groupby("query_id"):
         scores = x @ x[query]
         best = [i for i in np.lexsort([np.arange(700), -scores]) if i != query][:20]
         assert rows.sort_values("rank").id.tolist() == best and rows.sort_values("rank").score.tolist() == scores[best].tolist()
     assert found.query_id.nunique() == 35
+    tree = metric_search.MTree(np.arange(700), x.astype(float), page_rows=5)
+    assert any(isinstance(child, metric_search.Node) for child in tree.root.children)
+    for query in (0, 101, 699):
+        ids, scores = tree.search(query, x[query].astype(float), 30)
+        products = x @ x[query]
+        assert ids.tolist() == [i for i in np.lexsort([np.arange(700), -products]) if i != query][:30] and scores.tolist() == products[ids].tolist()
     assert metric_search.top_k(vectors.where("false"), vectors.where("false")).count() == 0
