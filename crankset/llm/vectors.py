@@ -65,7 +65,7 @@ def search_shards(
                         index, waiting = build(*(np.concatenate(part) for part in zip(*waiting, strict=True))), []
                     yield search(index, rows["id"].to_numpy(), stacked(rows["vector"]))
 
-    return dealt.unionByName(every).repartition(shards, "shard").sortWithinPartitions("shard", "asked").mapInPandas(answer, schema)
+    return dealt.unionByName(every).repartitionById(shards, "shard").sortWithinPartitions("shard", "asked").mapInPandas(answer, schema)
 
 
 def ranked(found: DataFrame, k: int) -> DataFrame:
