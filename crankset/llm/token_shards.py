@@ -225,7 +225,8 @@ def write_shards(
                 if size >= shard_ids:
                     yield pa.RecordBatch.from_pylist([_shard(shard, keys, parts)], schema=SHARD_FIELDS)
                     keys, parts, size, shard = [], [], 0, shard + 1
-                    pa.default_memory_pool().release_unused()
+            # Workers live on after their task, so what a batch took is given back.
+            pa.default_memory_pool().release_unused()
         if keys:
             yield pa.RecordBatch.from_pylist([_shard(shard, keys, parts)], schema=SHARD_FIELDS)
 
