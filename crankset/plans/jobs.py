@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crankset.operators import quality
 from crankset.operators.cleaning import clean_tables, report_tables
 from crankset.operators.dedup import dedup_products, survivor_rule_impact
+from crankset.operators.dependencies import column_dependencies
 from crankset.plans import checks, customer_timing, forecast, publish, reports, sales, segments, sequences
 from crankset.plans import reference_sql as sqlref
 from crankset.session import feed_dir, new_output_dir, stored
@@ -328,6 +329,11 @@ def products_under_several_ids_job(spark: SparkSession, data_dir: str) -> DataFr
     return quality.products_under_several_ids(read_raw(spark, data_dir).products)
 
 
+def catalogue_dependencies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns of the raw catalogue determine others, and how many rows break each rule."""
+    return column_dependencies(read_raw(spark, data_dir).products, max_breaking=0.3)
+
+
 def _clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = _clean(spark, data_dir).orders
     return stored(orders.select("order_id", "customer_id", "order_date"), "clean_orders")
@@ -399,6 +405,7 @@ JOBS = {
     "predict_high_value_customers": predict_high_value_customers_job,
     "admit_streamed_orders": admit_streamed_orders_job,
     "products_under_several_ids": products_under_several_ids_job,
+    "catalogue_dependencies": catalogue_dependencies_job,
     "time_to_next_order": time_to_next_order_job,
     "active_customers_by_period": active_customers_by_period_job,
     "purchase_sequences": purchase_sequences_job,
