@@ -22,7 +22,7 @@ from crankset.operators import quality
 from crankset.operators.cleaning import clean_tables, report_tables
 from crankset.operators.dedup import dedup_products, survivor_rule_impact
 from crankset.operators.dependencies import column_dependencies
-from crankset.plans import checks, customer_timing, forecast, publish, reports, sales, segments, sequences
+from crankset.plans import checks, customer_timing, forecast, publish, recommendations, reports, sales, segments, sequences
 from crankset.plans import reference_sql as sqlref
 from crankset.session import feed_dir, new_output_dir, stored
 from crankset.sources.catalogue_csv import LINE_PATTERN, load_feed, quarantine_summary
@@ -44,6 +44,7 @@ TOP_PRODUCTS = {"line": "Road", "top_n_products": 5}
 TOP_PRODUCT_BUYERS = {"industry": "IT", "line": "Road", "top_n_products": 5, "k": 2}
 HIGH_VALUE = {"min_orders": 10, "min_revenue": Decimal("50000.00"), "industries": ("IT", "Health")}
 FORECAST = {"start": dt.date(2017, 12, 1), "days": 31}
+RECOMMENDED = {"n": 10}
 SEQUENCES = {"min_share": 0.2}
 
 # The twelve report variants with their parameters, as run on published clean tables.
@@ -360,6 +361,13 @@ def forecast_daily_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_daily_orders(_clean_orders(spark, data_dir), read_raw(spark, data_dir).customers, **FORECAST)
 
 
+def recommend_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products for each customer to buy next, learnt from purchases before December 2017."""
+    t = clean_tables(read_raw(spark, data_dir))
+    bought = stored(recommendations.purchases(t, FORECAST["start"]), "purchases")
+    return recommendations.recommend_products(bought, t.products, **RECOMMENDED)
+
+
 # Every job by name, for the command line.
 JOBS = {
     "csv_typed_load": csv_typed_load_job,
@@ -406,6 +414,7 @@ JOBS = {
     "admit_streamed_orders": admit_streamed_orders_job,
     "products_under_several_ids": products_under_several_ids_job,
     "catalogue_dependencies": catalogue_dependencies_job,
+    "recommend_products": recommend_products_job,
     "time_to_next_order": time_to_next_order_job,
     "active_customers_by_period": active_customers_by_period_job,
     "purchase_sequences": purchase_sequences_job,
