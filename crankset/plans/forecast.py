@@ -31,15 +31,17 @@ def forecast_daily_orders(orders: DataFrame, customers: DataFrame, start: dt.dat
 
     # One row per age in days, over all states.
     totals = daily.groupBy(age.alias("age")).agg(F.sum("n").alias("n")).where(F.col("age") <= 7 * SHAPE_WEEKS)
-    now, earlier = (F.coalesce(F.sum(F.when(F.col("age").between(low + 1, low + LEVEL_DAYS), F.col("n"))), F.lit(0)) for low in (0, LEVEL_DAYS))
-    change = totals.agg(F.when((now > 0) & (earlier > 0), F.pow(now / earlier, F.lit(TREND))).otherwise(1.0).alias("change"))
+    everything = Window.partitionBy()
+    now, earlier = (F.sum(F.when(F.col("age").between(low + 1, low + LEVEL_DAYS), F.col("n"))).over(everything) for low in (0, LEVEL_DAYS))
+    change = F.coalesce(F.pow(now / earlier, F.lit(TREND)), F.lit(1.0))
     # Each week weighs the same, so a change of level over the weeks does not tilt the shape.
-    weeks = totals.withColumn("week", F.floor((F.col("age") - 1) / 7))
+    weeks = totals.withColumn("change", change).withColumn("week", F.floor((F.col("age") - 1) / 7))
     weeks = weeks.withColumn("share", 7 * F.col("n") / F.sum("n").over(Window.partitionBy("week")))
-    shape = weeks.groupBy(F.pmod(-F.col("age"), F.lit(7)).alias("weekday")).agg(F.sum("share").alias("shares"), F.max("week").alias("last"))
-    shape = shape.select("weekday", (F.col("shares") / (F.max("last").over(Window.partitionBy()) + 1)).alias("share"))
+    shape = weeks.groupBy(F.pmod(-F.col("age"), F.lit(7)).alias("weekday")).agg(F.sum("share").alias("shares"), F.max("week").alias("last"), F.first("change").alias("change"))
+    # The share that a weekday has in a week, with the change of level.
+    shape = shape.select("weekday", (F.col("change") * F.col("shares") / (F.max("last").over(everything) + 1)).alias("share"))
 
     ahead = levels.select("state", "level", F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("ahead"))
-    ahead = ahead.withColumn("weekday", F.col("ahead") % 7).join(shape, "weekday", "left").crossJoin(change)
-    expected = F.col("level") * F.coalesce("share", F.lit(0.0)) * F.col("change")
+    ahead = ahead.withColumn("weekday", F.col("ahead") % 7).join(shape, "weekday", "left")
+    expected = F.col("level") * F.coalesce("share", F.lit(0.0))
     return ahead.select("state", F.date_add(F.lit(start), F.col("ahead")).alias("order_date"), expected.alias("expected_orders"))
