@@ -7,7 +7,8 @@ make a shard complete or absent when an executor is lost, on any store Spark wri
 
 The index is a minimal perfect hash: keys are hashed into a bit array, keys alone on
 their bit keep it, the others go on to the next, smaller array. A key's slot is the number
-of bits set before its own. The slot holds a fingerprint of the key, which exposes keys
+of bits set before its own, which is known from a stored running count and one 64-bit word,
+so a lookup takes the same time in a shard of any size. The slot holds a fingerprint of the key, which exposes keys
 that are not in the shard, and the place of its document. Keys are stored beside the
 index, so that a shard can also be listed.
 """
@@ -43,11 +44,11 @@ SPREAD_CHARS = 64
 PORTION_BYTES = 1 << 22
 SHARD_SCHEMA = (
     "shard bigint, first_key bigint, last_key bigint, n_ids bigint, keys array<bigint>, starts binary, "
-    "payload binary, levels array<binary>, fingerprints binary, places binary"
+    "payload binary, levels array<binary>, ranks array<binary>, fingerprints binary, places binary"
 )
 SHARD_FIELDS = pa.schema(
     [(c, pa.int64()) for c in ("shard", "first_key", "last_key", "n_ids")]
-    + [("keys", pa.list_(pa.int64())), ("starts", pa.binary()), ("payload", pa.binary()), ("levels", pa.list_(pa.binary()))]
+    + [("keys", pa.list_(pa.int64())), ("starts", pa.binary()), ("payload", pa.binary()), ("levels", pa.list_(pa.binary())), ("ranks", pa.list_(pa.binary()))]
     + [(c, pa.binary()) for c in ("fingerprints", "places")]
 )
 NULL_KEY = np.uint64(0x9E3779B97F4A7C15)
@@ -147,31 +148,38 @@ def _mixed(keys: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def build_index(keys: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """Bit arrays of a minimal perfect hash over distinct unsigned 64-bit keys, and each key's slot."""
+def build_index(keys: np.ndarray) -> tuple[list[bytes], list[bytes], np.ndarray]:
+    """A minimal perfect hash over distinct unsigned 64-bit keys, and each key's slot.
+
+    It consists of bit arrays and, for each 64-bit word of them, the number of bits set before it.
+    """
     levels: list[bytes] = []
+    ranks: list[bytes] = []
     slots, waiting, used = np.empty(len(keys), dtype=np.int64), np.arange(len(keys)), 0
     while len(waiting):
-        size = (2 * len(waiting) + 7) // 8 * 8
+        size = (2 * len(waiting) + 63) // 64 * 64
         at = (_mixed(keys[waiting], len(levels) + 1) % np.uint64(size)).astype(np.int64)
         alone = np.bincount(at, minlength=size) == 1
         settled = alone[at]
-        slots[waiting[settled]] = used + np.cumsum(alone)[at[settled]] - 1
+        before = used + np.cumsum(alone) - alone
+        slots[waiting[settled]] = before[at[settled]]
         used += int(alone.sum())
-        levels.append(np.packbits(alone).tobytes())
+        levels.append(np.packbits(alone, bitorder="little").tobytes())
+        ranks.append(before[::64].astype("<u4").tobytes())
         waiting = waiting[~settled]
-    return levels, slots
+    return levels, ranks, slots
 
 
-def find_slots(levels: list[bytes], keys: np.ndarray) -> np.ndarray:
+def find_slots(levels: list[bytes], ranks: list[bytes], keys: np.ndarray) -> np.ndarray:
     """The slot of each key; a key outside the index gets any slot, or -1."""
-    slots, waiting, used = np.full(len(keys), -1, dtype=np.int64), np.arange(len(keys)), 0
-    for k, level in enumerate(levels):
-        bits = np.unpackbits(np.frombuffer(level, dtype=np.uint8))
-        at = (_mixed(keys[waiting], k + 1) % np.uint64(len(bits))).astype(np.int64)
-        hit = bits[at] == 1
-        slots[waiting[hit]] = used + np.cumsum(bits, dtype=np.int64)[at[hit]] - 1
-        used += int(bits.sum())
+    slots, waiting = np.full(len(keys), -1, dtype=np.int64), np.arange(len(keys))
+    for k, (level, rank) in enumerate(zip(levels, ranks, strict=True)):
+        words = np.frombuffer(level, dtype="<u8")
+        word, bit = np.divmod(_mixed(keys[waiting], k + 1) % np.uint64(64 * len(words)), np.uint64(64))
+        own, found = np.uint64(1) << bit, words[word]
+        hit = (found & own) > 0
+        before = np.frombuffer(rank, dtype="<u4")[word] + np.bitwise_count(found & (own - np.uint64(1)))
+        slots[waiting[hit]] = before[hit]
         waiting = waiting[~hit]
     return slots
 
@@ -192,13 +200,13 @@ def _shard(shard: int, keys: list[int | None], parts: list[bytes]) -> dict:
     starts = np.cumsum([0, *(len(p) // 4 for p in parts)]).astype("<u4")
     hashed = _as_unsigned(keys)
     first = np.flatnonzero(np.concatenate([[True], hashed[1:] != hashed[:-1]]))
-    levels, slots = build_index(hashed[first])
+    levels, ranks, slots = build_index(hashed[first])
     places, prints = np.empty(len(first), dtype="<u4"), np.empty(len(first), dtype="<u4")
     places[slots], prints[slots] = first, _fingerprints(hashed[first])
     known = [k for k in keys if k is not None] or [None]
     return {
         "shard": shard, "first_key": known[0], "last_key": known[-1], "n_ids": int(starts[-1]), "keys": keys, "starts": starts.tobytes(),
-        "payload": b"".join(parts), "levels": levels, "fingerprints": prints.tobytes(), "places": places.tobytes(),
+        "payload": b"".join(parts), "levels": levels, "ranks": ranks, "fingerprints": prints.tobytes(), "places": places.tobytes(),
     }
 
 
@@ -240,18 +248,21 @@ def write_shards(
 # ---------------------------------------------------------------- reading
 
 
-def _found(shard: dict, wanted: list[int | None]) -> Iterator[tuple[int | None, int, bytes]]:
-    """Key, start in the shard and ids of every document with one of the distinct ``wanted`` keys."""
-    hashed, keys = _as_unsigned(wanted), shard["keys"]
-    slots = find_slots(shard["levels"], hashed)
-    prints, places, starts = (np.frombuffer(shard[c], dtype="<u4") for c in ("fingerprints", "places", "starts"))
+def _found(shard: dict[str, pa.Scalar], wanted: list[int | None]) -> Iterator[tuple[int | None, int, bytes]]:
+    """Key, start in the shard and ids of every document with one of the distinct ``wanted`` keys.
+
+    Only the ids of these documents are copied out of the shard.
+    """
+    hashed, keys, payload = _as_unsigned(wanted), shard["keys"].values, shard["payload"].as_buffer()
+    slots = find_slots(shard["levels"].as_py(), shard["ranks"].as_py(), hashed)
+    prints, places, starts = (np.frombuffer(shard[c].as_buffer(), dtype="<u4") for c in ("fingerprints", "places", "starts"))
     known = slots >= 0
     known[known] = prints[slots[known]] == _fingerprints(hashed[known])
     for i in np.flatnonzero(known):
         place = int(places[slots[i]])
-        while place < len(keys) and keys[place] == wanted[i]:
-            start = int(starts[place])
-            yield wanted[i], start, shard["payload"][4 * start : 4 * int(starts[place + 1])]
+        while place < len(keys) and keys[place].as_py() == wanted[i]:
+            start, end = int(starts[place]), int(starts[place + 1])
+            yield wanted[i], start, payload[4 * start : 4 * end].to_pybytes()
             place += 1
 
 
@@ -260,7 +271,7 @@ def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None
 
     ``start`` is the number of ids of all documents before it. With ``keys``, a list short
     enough for a filter, only shards that can hold them are opened and their index finds
-    each document in constant time; otherwise all documents are listed. Only the shards'
+    each document in constant time, null keys left out; otherwise all documents are listed. Only the shards'
     sizes are brought into one order for the starts, one narrow row per shard. ``ids_as``
     is an expression over ``ids`` to return in their place, such as a checksum; the ids
     themselves are then never shuffled.
@@ -275,9 +286,9 @@ def read_documents(spark: SparkSession, path: str, keys: list[int] | None = None
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                shard = batch.slice(i, 1).to_pylist()[0]
-                found = list(_found(shard, list(dict.fromkeys(shard["keys"] if keys is None else keys))))
-                columns = [[x[0] for x in found], [shard["shard"]] * len(found), [x[1] for x in found], [x[2] for x in found]]
+                shard = {name: batch[name][i] for name in batch.schema.names}
+                found = list(_found(shard, list(dict.fromkeys(shard["keys"].as_py() if keys is None else keys))))
+                columns = [[x[0] for x in found], [shard["shard"].as_py()] * len(found), [x[1] for x in found], [x[2] for x in found]]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)], ["key", "shard", "offset", "ids"])
 
     before = F.coalesce(F.sum("n_ids").over(Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

@@ -176,9 +176,10 @@ def test_documents_of_one_key_are_encoded_by_several_tasks(spark, out_dir):
 
 def test_hash_index_is_minimal_and_perfect():
     keys = np.random.default_rng(1).integers(0, 2**63, 5000).astype(np.uint64)
-    levels, slots = token_shards.build_index(keys)
+    *index, slots = token_shards.build_index(keys)
     assert sorted(slots.tolist()) == list(range(len(keys)))
-    assert (token_shards.find_slots(levels, keys) == slots).all()
+    assert (token_shards.find_slots(*index, keys) == slots).all()
+    assert [token_shards.find_slots(*index, keys[i : i + 1])[0] for i in range(50)] == slots[:50].tolist()
 
 
 def test_training_texts_are_picked_from_any_number_of_documents():
