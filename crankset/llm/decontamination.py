@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crankset.llm.storage import read, stored
+from crankset.operators.skew import join_per_key
 
 WINDOW_WORDS = 10
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -87,7 +88,8 @@ def phrase_matches(index: PositionalIndex, window: int = WINDOW_WORDS) -> DataFr
     places = index.postings.join(anchors, "term").select("row", "item", "offset", (F.col("position") - F.col("offset")).alias("begin"))
     around = terms.select("item", "item_id", "item_words", "term", F.col("offset").alias("at"))
     near = [F.col("at") > F.col("offset") - window, F.col("at") < F.col("offset") + window]
-    expected = places.join(around, "item").where(near[0] & near[1]).select("row", "item", "item_id", "item_words", "begin", "term", (F.col("begin") + F.col("at")).alias("position"))
+    # An item that many documents quote has its places dealt over several tasks.
+    expected = join_per_key(places, around, "item").where(near[0] & near[1]).select("row", "item", "item_id", "item_words", "begin", "term", (F.col("begin") + F.col("at")).alias("position"))
     agreeing = expected.where("position > 0").distinct().join(index.postings, ["row", "position", "term"])
     in_order = Window.partitionBy("row", "item", "begin").orderBy("position")
     runs = agreeing.withColumn("run", F.col("position") - F.row_number().over(in_order))
