@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pandas as pd
 import xxhash
@@ -90,9 +90,10 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
 
 # ---------------------------------------------------------------- wrappers
 #
-# A wrapper is a nested list [name, optional, repeated, fixed, pages, children]. ``fixed``
-# has the hashes of the element's own texts that are the same on all pages which have texts
-# there, ``pages`` the hashes of two such pages that differ, or of the only one.
+# A wrapper is a nested list [name, optional, repeated, fixed, pages, children, changes].
+# ``fixed`` has the hashes of the element's own texts that are the same on all pages which
+# have texts there, ``pages`` the hashes of two such pages that differ, or of the only one.
+# ``changes`` tells whether the element has had other texts, too.
 
 
 def text_hash(text: str) -> int:
@@ -101,7 +102,7 @@ def text_hash(text: str) -> int:
 
 def skeleton(page: str | None) -> list:
     """One page as a wrapper of its own: its blocks by path, with runs of like elements folded."""
-    root = ["", False, False, [], [], []]
+    root = ["", False, False, [], [], [], False]
     found = list(blocks(page))
     of_page = text_hash("\n".join(text for _, text in found))
     for path, text in found:
@@ -109,7 +110,7 @@ def skeleton(page: str | None) -> list:
         for name in path:
             last = node[5][-1] if node[5] else None
             if last is None or last[0] != name:
-                node[5].append(last := [name, False, False, [], [], []])
+                node[5].append(last := [name, False, False, [], [], [], False])
             node = last
         node[2], node[4] = node[2] or bool(node[4]), [of_page]
         node[3].append(text_hash(text))
@@ -151,12 +152,14 @@ def aligned(one: list, other: list, siblings: bool = False) -> list:
             children[-1][2] = True
         else:
             children.append(found)
-    return [one[0], one[1] or other[1], one[2] or other[2], _fixed(one, other, siblings), sorted({*one[4], *other[4]})[:2], children]
+    fixed = _fixed(one, other, siblings)
+    changes = one[6] or other[6] or len(fixed) < len({*one[3], *other[3]})
+    return [one[0], one[1] or other[1], one[2] or other[2], fixed, sorted({*one[4], *other[4]})[:2], children, changes]
 
 
 def expression(wrapper: list) -> str:
     """A wrapper as a union-free regular expression; ``#`` is a text."""
-    name, optional, repeated, _, pages, children = wrapper
+    name, optional, repeated, _, pages, children, _ = wrapper
     inner = ("#" if pages else "") + "".join(map(expression, children))
     body = f"<{name}>{inner}</{name.partition('.')[0]}>" if name else inner
     return f"({body}){'*' if optional and repeated else '?' if optional else '+'}" if optional or repeated else body
@@ -180,6 +183,26 @@ def template_texts(wrapper: list) -> dict[tuple[str, ...], set[int]]:
     return found
 
 
+def notices(wrapper: list) -> set[tuple[str, ...]]:
+    """Paths inside an article or main element that hold the same texts on all of a host's pages.
+
+    Only elements with a class, id or role of their own, or inside such an element, can be
+    notices of the template; plain paragraphs and headings are the author's.
+    """
+    same: dict[tuple[str, ...], bool] = {}
+
+    def visit(node: list, path: tuple[str, ...], inside: bool, named: bool) -> None:
+        tag, _, names = node[0].partition(".")
+        path, named = (*path, node[0]) if node[0] else path, named or (inside and bool(names))
+        if node[4]:
+            same[path] = same.get(path, True) and named and len(node[4]) > 1 and not node[6]
+        for child in node[5]:
+            visit(child, path, inside or tag in ARTICLE, named)
+
+    visit(wrapper, (), False, False)
+    return {path for path, stays in same.items() if stays}
+
+
 def _holds(node: list, tags: set[str]) -> bool:
     """Whether one of ``tags`` stands in an element, other than as a comment, advert or the like."""
     for child in node[5]:
@@ -217,14 +240,22 @@ def article_slots(wrapper: list) -> tuple[set[tuple[str, ...]], bool]:
     return marked or {path for path, _ in slots}, bool(marked)
 
 
-def article_texts(page: str | None, slots: tuple[set[tuple[str, ...]], bool], template: dict[tuple[str, ...], set[int]]) -> list[str]:
-    """The article's texts on one page of a host with these slots and template texts.
+def article_texts(
+    page: str | None, slots: tuple[set[tuple[str, ...]], bool], template: dict[tuple[str, ...], set[int]], unchanging: Collection[tuple[str, ...]] = ()
+) -> list[str]:
+    """The article's texts on one page of a host with these slots, template texts and notices.
 
-    A marked article is taken whole, with texts that other pages repeat. Elsewhere only
-    texts that change from page to page are taken. A page without any of the slots is read
-    by its own wrapper.
+    A marked article is taken with texts that other pages repeat, but without the slots
+    that are ``unchanging`` on all pages, unless they make up half of it or more: then they
+    are what the article says. Elsewhere only texts that change from page to page are
+    taken. A page without any of the slots is read by its own wrapper.
     """
     found = list(blocks(page))
+    if slots[1] and unchanging:
+        article = [(path, text) for path, text in found if path in slots[0]]
+        own = [text for path, text in article if path not in unchanging]
+        if 2 * sum(map(len, own)) > sum(len(text) for _, text in article):
+            return own
 
     def taken(paths: set[tuple[str, ...]], marked: bool) -> list[str]:
         return [text for path, text in found if path in paths and (marked or path not in template or text_hash(text) not in template[path])]
@@ -278,7 +309,7 @@ def with_main_text(pages: DataFrame, html_col: str = "html", url_col: str = "url
             texts = []
             for page, wrapper in zip(htmls, found, strict=True):
                 if wrapper not in known:
-                    known[wrapper] = article_slots(whole := json.loads(wrapper)), template_texts(whole)
+                    known[wrapper] = article_slots(whole := json.loads(wrapper)), template_texts(whole), notices(whole)
                 texts.append(" ".join(article_texts(page, *known[wrapper])))
             yield pd.Series(texts, dtype=object)
 

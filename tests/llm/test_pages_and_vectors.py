@@ -45,6 +45,19 @@ def test_texts_that_stay_the_same_are_no_article(spark):
     assert found == {1: "One first", 2: "Two second once", 3: "Three third", 4: whole, 5: whole, 6: "Same 6", 7: "Same 7", 8: "eight"}
 
 
+def test_notices_inside_an_article_are_found_by_alignment(spark):
+    # Made-up pages: the same named box stands in each article; plain paragraphs may repeat, too.
+    page = "<nav>Home</nav><article><h1>{0}</h1><div class=box><p>Our shop is open</p></div><p>All rights reserved</p><p class=lead>text of {0}</p><p>more about {0} here</p></article>"
+    rows = [(i, f"http://h/{i}", page.format(name)) for i, name in enumerate(("One", "Two", "Three"))]
+    # The article of these two pages is the same and stands in a named element; only their titles differ.
+    copy = "<article><h1>{}</h1><div class=body><p>a longer text that both pages have</p></div></article>"
+    rows += [(i, f"http://copies/{i}", copy.format(i)) for i in (3, 4)] + [(5, "http://alone/", rows[0][2])]
+    found = {r.page_id: r.main_text for r in page_text.with_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    expected = {i: f"{name} All rights reserved text of {name} more about {name} here" for i, name in enumerate(("One", "Two", "Three"))}
+    expected |= {i: f"{i} a longer text that both pages have" for i in (3, 4)}
+    assert found == expected | {5: "One Our shop is open All rights reserved text of One more about One here"}
+
+
 def test_elements_around_a_whole_page_are_no_menus():
     article = "<article><h1>Head</h1><p>text</p><div class=share><p>tell</p></div><ol class=comments><li><article class=comment>me too</article></ol></article>"
     for around in ("div class=no-sidebar", "div class='content with sidebar'", "section class=comments-open", "div class=elementor-widget", "form"):
