@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from crankset import schemas
 from crankset.operators import quality
@@ -142,6 +143,16 @@ def test_products_bought_together(spark, t):
     assert sales.products_bought_together(baskets, min_orders=1).count() == 7
 
 
+def test_pairs_of_one_huge_order(spark):
+    # Made-up baskets: order 1 holds 300 products, orders 2 to 101 hold two of them each.
+    huge = spark.range(300).select(F.lit(1).cast("bigint").alias("order_id"), F.col("id").alias("product_id"))
+    small = spark.range(200).select((2 + F.floor(F.col("id") / 2)).alias("order_id"), F.col("id").alias("product_id"))
+    baskets = huge.unionByName(small)
+    found = {(r.product_a, r.product_b): r.order_count for r in sales.products_bought_together(baskets, 1, part_products=20).collect()}
+    assert found == {(a, b): 1 + (a % 2 == 0 and b == a + 1 and b < 200) for a in range(300) for b in range(a + 1, 300)}
+    assert found == {(r.product_a, r.product_b): r.order_count for r in sales.products_bought_together(baskets, 1).collect()}
+
+
 def _line(file_name, line_no, brand, price="12.5", product_id=1):
     return (file_name, line_no, product_id, brand, "Road", "low", "small", D(price), None)
 
