@@ -109,14 +109,18 @@ class TextEncoder:
     def ids_of(self, words: list[str]) -> pa.LargeListArray:
         """The ids of different words, most of which are known from earlier texts."""
         asked = pa.array(words, pa.large_string())
-        new = asked.filter(pc.invert(pc.is_in(asked, value_set=self.known)))
-        if len(new):
-            if len(self.known) + len(new) > self.KEPT:
-                self._forget()
-                new = asked
-            self.known = pa.concat_arrays([self.known, new])
-            self.ids = pa.concat_arrays([self.ids, self.word_ids(new.to_pylist())])
-        return self.ids.take(pc.index_in(asked, value_set=self.known))
+        # One search of the known words tells both which words are new and where the others are.
+        places = pc.index_in(asked, value_set=self.known).to_numpy(zero_copy_only=False)
+        new = np.isnan(places)
+        if len(self.known) + new.sum() > self.KEPT:
+            self._forget()
+            new[:] = True
+        if new.any():
+            places[new] = len(self.known) + np.arange(new.sum())
+            learnt = asked.filter(pa.array(new))
+            self.known = pa.concat_arrays([self.known, learnt])
+            self.ids = pa.concat_arrays([self.ids, self.word_ids(learnt.to_pylist())])
+        return self.ids.take(pa.array(places.astype(np.int64)))
 
     def encode_all(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; none for null."""
