@@ -68,8 +68,8 @@ class TextEncoder:
     """
 
     # Words that are encoded as one text, and words whose ids a worker keeps.
-    JOINED = 20_000
-    KEPT = 1_000_000
+    JOINED = 4_000
+    KEPT = 500_000
 
     def __init__(self, tokenizer_path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
