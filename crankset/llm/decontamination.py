@@ -89,7 +89,7 @@ def phrase_matches(index: PositionalIndex, window: int = WINDOW_WORDS) -> DataFr
     around = terms.select("item", "item_id", "item_words", "term", F.col("offset").alias("at"))
     near = [F.col("at") > F.col("offset") - window, F.col("at") < F.col("offset") + window]
     # An item that many documents quote has its places dealt over several tasks.
-    expected = join_per_key(places, around, "item").where(near[0] & near[1]).select("row", "item", "item_id", "item_words", "begin", "term", (F.col("begin") + F.col("at")).alias("position"))
+    expected = join_per_key(places, around, "item", small=True).where(near[0] & near[1]).select("row", "item", "item_id", "item_words", "begin", "term", (F.col("begin") + F.col("at")).alias("position"))
     agreeing = expected.where("position > 0").distinct().join(index.postings, ["row", "position", "term"])
     in_order = Window.partitionBy("row", "item", "begin").orderBy("position")
     runs = agreeing.withColumn("run", F.col("position") - F.row_number().over(in_order))

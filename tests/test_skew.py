@@ -46,3 +46,13 @@ def test_hot_key_is_split_over_tasks(spark):
             spark.conf.set(name, value)
     assert sum(r["count"] for r in tasks) == 10_000
     assert len(tasks) > PARTS // 3 and max(r["count"] for r in tasks) < 6_000
+
+
+def test_a_repeated_dimension_is_broadcast_only_if_it_stays_small(spark):
+    lines, dim = _skewed(spark)
+
+    def joins(**options):
+        return join_per_key(lines, dim, "k", **options)._jdf.queryExecution().sparkPlan().toString()
+
+    assert "Broadcast" not in joins() and "SortMergeJoin" in joins()
+    assert "BroadcastHashJoin" in joins(small=True)
