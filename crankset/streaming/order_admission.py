@@ -74,14 +74,18 @@ class Admissions:
         def new(table: str) -> DataFrame:
             return arrived.where(F.col(table).isNotNull()).select(f"{table}.*")
 
-        def divide(waiting: DataFrame, table: str, key: str, holders: str) -> None:
-            known = self._read(holders, known_batches, ADMITTED).select(key).distinct().withColumn("known", F.lit(True))
-            self._write(join_per_key(waiting, known, key, "left"), table, batch, F.when(F.col("known"), ADMITTED).otherwise(HELD))
+        def known(holders: str, key: str) -> DataFrame:
+            return self._read(holders, known_batches, ADMITTED).select(key).distinct().withColumn("known", F.lit(True))
+
+        outcome = F.when(F.col("known"), ADMITTED).otherwise(HELD)
 
         self._write(new("customers"), "customers", batch, F.lit(ADMITTED))
         orders = new("orders").join(self.admitted("orders").select("order_id"), "order_id", "left_anti").select(*TABLES["orders"].names)
-        divide(self.held("orders").unionByName(orders).distinct(), "orders", "customer_id", "customers")
-        divide(self.held("items").unionByName(new("items")), "items", "order_id", "orders")
+        orders = self.held("orders").unionByName(orders).distinct()
+        self._write(join_per_key(orders, known("customers", "customer_id"), "customer_id", "left"), "orders", batch, outcome)
+        # An order has few lines, but there are nearly as many orders as lines: both sides are shuffled once, without repeats.
+        items = self.held("items").unionByName(new("items"))
+        self._write(items.join(known("orders", "order_id").hint("merge"), "order_id", "left"), "items", batch, outcome)
         self.spark.createDataFrame([(batch_id, batch)], BATCHES).coalesce(1).write.mode("append").parquet(f"{self.out_dir}/batches")
 
     def status(self) -> DataFrame:
