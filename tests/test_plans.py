@@ -2,7 +2,10 @@
 
 import pytest
 
+from crankset.operators.cleaning import report_tables
 from crankset.plans import jobs
+from crankset.plans.sales import sales_lines
+from crankset.sources.tables import read_raw
 
 WRITING_JOBS = {"csv_typed_load", "publish_curated", "purge_orphans_cascade", "load_clean_publish", "run_reports"}
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -35,3 +38,10 @@ def test_reports_read_only_needed_columns(spark, test_data_dir):
 def test_top_product_join_is_broadcast(spark, test_data_dir):
     df = jobs.buyers_of_exactly_k_top_products_job(spark, f"{test_data_dir}/sf0.001")
     assert "BroadcastHashJoin" in df._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_wide_sales_lines_are_not_shuffled(spark, test_data_dir):
+    lines = sales_lines(report_tables(read_raw(spark, f"{test_data_dir}/sf0.001")))
+    plan = lines._jdf.queryExecution().sparkPlan().toString()
+    last = next(line for line in plan.splitlines() if "Join" in line)
+    assert "order_id" in last and "product_id" not in last.split("Inner")[0]
