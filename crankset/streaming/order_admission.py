@@ -83,7 +83,7 @@ class Admissions:
         orders = new("orders").join(self.admitted("orders").select("order_id"), "order_id", "left_anti").select(*TABLES["orders"].names)
         orders = self.held("orders").unionByName(orders).distinct()
         self._write(join_per_key(orders, known("customers", "customer_id"), "customer_id", "left"), "orders", batch, outcome)
-        # An order has few lines, but there are nearly as many orders as lines: both sides are shuffled once, without repeats.
+        # An order has few lines, so orders repeated for join_per_key would outnumber them.
         items = self.held("items").unionByName(new("items"))
         self._write(items.join(known("orders", "order_id").hint("merge"), "order_id", "left"), "items", batch, outcome)
         self.spark.createDataFrame([(batch_id, batch)], BATCHES).coalesce(1).write.mode("append").parquet(f"{self.out_dir}/batches")
