@@ -33,17 +33,28 @@ def build_session(master: str | None = None, app_name: str = "crankset", **conf:
 # takes tens of times these sizes.
 SMALL_TASKS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.files.maxPartitionBytes": "32m",
 }
+# So does a table that Spark broadcasts through the driver by the size of its files. Larger
+# ones are shuffled first and broadcast only if their measured size fits the caller's limit.
+BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
+MEASURED_BROADCAST_LIMIT = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+SMALL_FILES = "256k"
 
 
 def small_task_session(spark: SparkSession) -> SparkSession:
     """A session of the same application whose tasks stay small as tables grow.
 
-    It has the caller's settings except ``SMALL_TASKS``; the caller's session is not changed.
+    It has the caller's settings except ``SMALL_TASKS`` and a low limit for broadcasts that
+    are not measured; the caller's session is not changed.
     """
     own = spark.newSession()
-    for name, value in {**spark.conf.getAll, **SMALL_TASKS}.items():
+    settings = {**spark.conf.getAll, **SMALL_TASKS}
+    limit = spark.conf.get(BROADCAST_LIMIT)
+    if not limit.startswith("-"):
+        settings = {MEASURED_BROADCAST_LIMIT: limit, **settings, BROADCAST_LIMIT: SMALL_FILES}
+    for name, value in settings.items():
         if spark.conf.isModifiable(name):
             own.conf.set(name, value)
     return own

@@ -1,11 +1,12 @@
 """Physical plans: no Python in the hot path, no pair-producing joins, pushed filters."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from crankset.operators.cleaning import report_tables
 from crankset.plans import jobs
 from crankset.plans.sales import sales_lines
-from crankset.session import SMALL_TASKS
+from crankset.session import BROADCAST_LIMIT, MEASURED_BROADCAST_LIMIT, SMALL_TASKS, small_task_session
 from crankset.sources.tables import read_raw
 
 WRITING_JOBS = {"csv_typed_load", "publish_curated", "purge_orphans_cascade", "load_clean_publish", "run_reports"}
@@ -51,6 +52,25 @@ def test_jobs_keep_their_tasks_small_and_the_callers_settings(spark, test_data_d
     assert spark.conf.get(name) == before != SMALL_TASKS[name]
 
 
+def test_only_small_files_are_broadcast_unmeasured(spark, tmp_path):
+    sizes = {"few": 100, "many": 500_000}
+    for name, rows in sizes.items():
+        spark.range(rows).select(F.xxhash64("id").alias("id")).coalesce(1).write.parquet(str(tmp_path / name))
+    own = small_task_session(spark)
+    for name in sizes:
+        keys = own.read.parquet(str(tmp_path / name))
+        joined = own.read.parquet(str(tmp_path / "many")).join(keys, "id", "left_semi")
+        assert ("BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()) == (name == "few")
+        assert joined.count() == sizes[name]
+    assert own.conf.get(MEASURED_BROADCAST_LIMIT) == spark.conf.get(BROADCAST_LIMIT)
+
+
+def test_a_caller_can_forbid_broadcasts(spark):
+    caller = spark.newSession()
+    caller.conf.set(BROADCAST_LIMIT, "-1")
+    assert small_task_session(caller).conf.get(BROADCAST_LIMIT) == "-1"
+
+
 def test_wide_sales_lines_are_not_shuffled(spark, test_data_dir):
     lines = sales_lines(report_tables(read_raw(spark, f"{test_data_dir}/sf0.001")))
     plan = lines._jdf.queryExecution().sparkPlan().toString()
