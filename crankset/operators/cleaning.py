@@ -40,10 +40,11 @@ def clean_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
     The customer link is checked first, on the raw rows. Both sides reach that join
     straight from a shuffle, so adaptive execution can split a reseller who places many
-    orders; the repeats are then removed by a shuffle on all columns, where copies
-    collapse in the partial aggregate.
+    orders. The repeats are then removed after a shuffle on all columns. It is asked for:
+    Spark would otherwise remove them where the join left them, with all of a reseller's
+    orders in one task that it could not split.
     """
-    return _with_key_in(orders, customers, "customer_id").distinct()
+    return _with_key_in(orders, customers, "customer_id").repartition(*orders.columns).distinct()
 
 
 def lines_of_orders(items: DataFrame, orders: DataFrame) -> DataFrame:

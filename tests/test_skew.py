@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from crankset.operators.cleaning import clean_orders
 from crankset.operators.skew import PARTS, join_per_key
 
 
@@ -56,3 +57,22 @@ def test_a_repeated_dimension_is_broadcast_only_if_it_stays_small(spark):
 
     assert "Broadcast" not in joins() and "SortMergeJoin" in joins()
     assert "BroadcastHashJoin" in joins(small=True)
+
+
+def test_orders_of_a_reseller_are_cleaned_in_several_tasks(spark):
+    # Made-up orders: customer 1 places a third of them, and every tenth order comes twice.
+    once = spark.range(9_000).select(F.col("id").alias("order_id"), F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("customer_id"))
+    orders = once.unionByName(once.where("order_id % 10 = 0"))
+    customers = spark.range(8_000).select(F.col("id").alias("customer_id"))
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    before = {name: spark.conf.get(name) for name in names}
+    spark.conf.set(names[0], "-1")
+    spark.conf.set(names[1], "false")
+    try:
+        cleaned = clean_orders(orders, customers).select("*", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted((r.order_id, r.customer_id) for r in cleaned) == [(i, i if i % 3 else 1) for i in range(9_000) if i % 3 == 0 or i < 8_000]
+    tasks = Counter(r.task for r in cleaned if r.customer_id == 1)
+    assert len(tasks) > 4 and max(tasks.values()) < 1_000
